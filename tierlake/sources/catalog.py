@@ -39,7 +39,7 @@ def register_external_table(
     Properties default to ``classification=parquet``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)}")
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(table_name(database, table)):
         return False
     parts = list(partition_cols)
     by_name = {f.name: f for f in schema.fields}
@@ -66,14 +66,14 @@ def recover_partitions(spark: SparkSession, database: str, table: str) -> None:
 
 def describe_columns(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The table's columns as the catalog reports them: name, type, partition flag."""
-    cols = spark.catalog.listColumns(table, database)
+    cols = spark.catalog.listColumns(table_name(database, table))
     rows = [(c.name, c.dataType, bool(c.isPartition)) for c in cols]
     return spark.createDataFrame(rows, "col_name string, data_type string, is_partition boolean")
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str | None:
     """The storage location of a registered table, or None when it is absent."""
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(table_name(database, table)):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(database, table)}").collect()
     for r in rows:
