@@ -109,3 +109,37 @@ def type_mismatch_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("field", "json_type")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+# DuckDB SQL stating the expected rows of the bronze reports.
+_OBJECT_LINES_SQL = "SELECT * FROM bronze_lines WHERE coalesce(try(json_type(line)) = 'OBJECT', false)"
+
+DAY_FOLDER_VOLUME_SQL = """
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day,
+       count(*) AS lines,
+       count(DISTINCT CASE WHEN coalesce(try(json_type(line)) = 'OBJECT', false)
+                           THEN try(json_extract_string(line, '$.id')) END) AS distinct_ids
+FROM bronze_lines GROUP BY ALL
+"""
+
+MALFORMED_LINES_SQL = """
+SELECT line_id, year, month, day, length(line) AS chars FROM bronze_lines
+WHERE NOT coalesce(try(json_type(line)) = 'OBJECT', false)
+"""
+
+UNDECLARED_FIELDS_SQL = f"""
+SELECT field, count(*) AS lines, min(line_id) AS first_line_id FROM (
+  SELECT line_id, unnest(list_distinct(json_keys(line))) AS field FROM ({_OBJECT_LINES_SQL})
+) WHERE field NOT IN ({", ".join(f"'{c}'" for c in RAW_SCHEMA.fieldNames())})
+GROUP BY field
+"""
+
+WRONG_TYPE_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS field, t AS json_type, count(*) AS lines FROM (
+  SELECT CASE WHEN jt IS NULL THEN NULL WHEN jt = 'VARCHAR' THEN 'string' WHEN jt = 'BOOLEAN' THEN 'boolean'
+         WHEN jt = 'OBJECT' THEN 'object' WHEN jt = 'ARRAY' THEN 'array' WHEN jt = 'NULL' THEN 'null'
+         ELSE 'number' END AS t
+  FROM (SELECT json_type(line, '$.{c}') AS jt FROM ({_OBJECT_LINES_SQL}))
+) WHERE t IS NOT NULL AND t <> 'null' AND t <> '{'number' if c in NUMERIC_FIELDS else 'string'}' GROUP BY t"""
+    for c in RAW_SCHEMA.fieldNames()
+)

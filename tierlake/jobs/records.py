@@ -205,3 +205,195 @@ def distinct_breweries_by_country(spark: SparkSession, tables_dir: str) -> DataF
 def approx_distinct_breweries_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct breweries per normalised country, with exact fetches."""
     return profile.distinct_keys_by_group(fetches(spark, tables_dir), "country", "id", approximate=True)
+
+
+# DuckDB SQL stating each job's expected rows, over views named like the tables.
+# Spark's title case is stated word by word; ß at a word start title-cases to "Ss".
+def _title_case_sql(expr: str) -> str:
+    word = "CASE WHEN w[1] = 'ß' THEN 'Ss' || w[2:] ELSE upper(w[1]) || w[2:] END"
+    return f"array_to_string(list_transform(string_split(lower(trim({expr}, ' ')), ' '), lambda w: {word}), ' ')"
+
+
+_STRING_COLS = [c for c in RAW_COLUMNS if c not in ("longitude", "latitude")]
+
+RAW_PLACE_TYPE_COUNTS_SQL = """
+SELECT country, state_province, city, brewery_type, count(*) AS total
+FROM brewery_fetches GROUP BY ALL
+"""
+
+FIRST_COPY_PER_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetch_seq) AS rn FROM brewery_fetches
+) WHERE rn = 1
+"""
+
+LOWERCASED_TYPE_SQL = "SELECT fetch_seq, lower(brewery_type) AS brewery_type FROM brewery_fetches"
+
+PRESENCE_FLAGS_SQL = """
+SELECT fetch_seq, website_url IS NOT NULL AS has_website, phone IS NOT NULL AS has_phone FROM brewery_fetches
+"""
+
+GEOLOCATION_FLAG_SQL = """
+SELECT fetch_seq, latitude IS NOT NULL AND longitude IS NOT NULL AS has_geolocation FROM brewery_fetches
+"""
+
+FALLBACK_FILLED_SQL = """
+SELECT fetch_seq, coalesce(address_1, street) AS address_1, coalesce(state_province, state) AS state_province
+FROM brewery_fetches
+"""
+
+TITLE_CASED_PLACES_SQL = f"""
+SELECT fetch_seq, {_title_case_sql('city')} AS city, {_title_case_sql('country')} AS country,
+       {_title_case_sql('state_province')} AS state_province
+FROM brewery_fetches
+"""
+
+DIGIT_ONLY_CODES_SQL = """
+SELECT fetch_seq, phone, postal_code,
+       regexp_replace(phone, '[^0-9]', '', 'g') AS cleaned_phone,
+       regexp_replace(postal_code, '[^0-9]', '', 'g') AS cleaned_postal_code
+FROM brewery_fetches
+"""
+
+WITHOUT_HELPER_COLUMNS_SQL = "SELECT * EXCLUDE (street, state) FROM brewery_fetches"
+
+EMPTY_STRINGS_NULLED_SQL = "SELECT fetch_seq, batch_no, pos, fetched_at, " + ", ".join(
+    f"nullif({c}, '') AS {c}" if c in _STRING_COLS else c for c in RAW_COLUMNS
+) + " FROM brewery_fetches"
+
+REQUIRED_PRESENT_SQL = """
+SELECT * FROM brewery_fetches
+WHERE id IS NOT NULL AND name IS NOT NULL AND country IS NOT NULL AND state_province IS NOT NULL
+"""
+
+INGEST_DATES_SQL = """
+SELECT fetch_seq,
+       DATE '2023-01-01' + CAST(('0x' || substr(md5('42:' || fetch_seq), 1, 8))::BIGINT % 1096 AS INTEGER)
+         AS ingest_date
+FROM brewery_fetches
+"""
+
+FETCH_DAY_LABELS_SQL = """
+SELECT fetch_seq, strftime(fetched_at, '%Y') AS year, strftime(fetched_at, '%m') AS month,
+       strftime(fetched_at, '%d') AS day
+FROM brewery_fetches
+"""
+
+# Steps 2-8 of the silver cleaning over every copy (no deduplication, no filter).
+_CLEANED_COPIES_SQL = f"""
+SELECT nullif(id, '') AS id, fetch_seq, nullif(name, '') AS name,
+       nullif(lower(brewery_type), '') AS brewery_type,
+       nullif(coalesce(address_1, street), '') AS address_1,
+       nullif(address_2, '') AS address_2, nullif(address_3, '') AS address_3,
+       nullif({_title_case_sql('city')}, '') AS city,
+       nullif({_title_case_sql('coalesce(state_province, state)')}, '') AS state_province,
+       nullif(postal_code, '') AS postal_code,
+       nullif({_title_case_sql('country')}, '') AS country,
+       longitude, latitude, nullif(phone, '') AS phone, nullif(website_url, '') AS website_url,
+       website_url IS NOT NULL AS has_website, phone IS NOT NULL AS has_phone,
+       latitude IS NOT NULL AND longitude IS NOT NULL AS has_geolocation,
+       nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS cleaned_phone,
+       nullif(regexp_replace(postal_code, '[^0-9]', '', 'g'), '') AS cleaned_postal_code,
+       id AS raw_id
+FROM brewery_fetches
+"""
+
+_FIRST_CLEANED_SQL = f"""
+SELECT * EXCLUDE (rn, raw_id) FROM (
+  SELECT *, row_number() OVER (PARTITION BY raw_id ORDER BY fetch_seq) AS rn FROM ({_CLEANED_COPIES_SQL})
+) WHERE rn = 1
+"""
+
+SILVER_CLEAN_RECORDS_SQL = f"""
+SELECT * FROM ({_FIRST_CLEANED_SQL})
+WHERE id IS NOT NULL AND name IS NOT NULL AND country IS NOT NULL AND state_province IS NOT NULL
+"""
+
+SILVER_PLACE_TYPE_COUNTS_SQL = f"""
+SELECT country, state_province, city, brewery_type, count(*) AS total_breweries
+FROM ({SILVER_CLEAN_RECORDS_SQL}) GROUP BY ALL
+"""
+
+SILVER_COUNTRY_TYPE_SHARES_SQL = f"""
+SELECT country, brewery_type, count(*) AS total_breweries,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM ({SILVER_CLEAN_RECORDS_SQL}) GROUP BY country, brewery_type
+"""
+
+CONTACT_COVERAGE_SQL = f"""
+SELECT country, count(*) AS breweries, count_if(has_website) AS with_website,
+       count_if(has_phone) AS with_phone, count_if(has_geolocation) AS with_geolocation,
+       count(cleaned_phone) AS with_clean_phone
+FROM ({SILVER_CLEAN_RECORDS_SQL}) GROUP BY country
+"""
+
+GEOLOCATION_ANOMALIES_SQL = f"""
+SELECT id, latitude, longitude,
+       CASE WHEN isnan(latitude) OR isnan(longitude) THEN 'nan'
+            WHEN latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180 THEN 'out_of_range'
+            WHEN latitude = 0 AND longitude = 0 THEN 'zero' END AS anomaly
+FROM ({SILVER_CLEAN_RECORDS_SQL})
+WHERE has_geolocation AND (isnan(latitude) OR isnan(longitude) OR latitude < -90 OR latitude > 90
+      OR longitude < -180 OR longitude > 180 OR (latitude = 0 AND longitude = 0))
+"""
+
+SILVER_REJECTS_SQL = f"""
+SELECT id, fetch_seq,
+       list_filter([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN name IS NULL THEN 'name' END,
+                    CASE WHEN country IS NULL THEN 'country' END,
+                    CASE WHEN state_province IS NULL THEN 'state_province' END], lambda x: x IS NOT NULL)
+         AS missing
+FROM ({_FIRST_CLEANED_SQL})
+WHERE id IS NULL OR name IS NULL OR country IS NULL OR state_province IS NULL
+"""
+
+LOST_VALID_IDS_SQL = f"""
+WITH copies AS (
+  SELECT raw_id AS id, fetch_seq,
+         id IS NOT NULL AND name IS NOT NULL AND country IS NOT NULL AND state_province IS NOT NULL AS valid
+  FROM ({_CLEANED_COPIES_SQL}) WHERE raw_id IS NOT NULL AND raw_id <> ''
+)
+SELECT id, min(fetch_seq) AS kept_seq, min(fetch_seq) FILTER (WHERE valid) AS valid_seq,
+       count(*) FILTER (WHERE valid) AS valid_copies
+FROM copies GROUP BY id
+HAVING NOT arg_min(valid, fetch_seq) AND count(*) FILTER (WHERE valid) > 0
+"""
+
+NULL_EMPTY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (
+        f"count(*) FILTER (WHERE {c} = '') AS empties, "
+        f"count(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^[ \\t\\xA0]+$')) AS blanks, 0 AS nans"
+        if c in _STRING_COLS
+        else f"0 AS empties, 0 AS blanks, count(*) FILTER (WHERE isnan({c})) AS nans"
+    )
+    + " FROM brewery_fetches"
+    for c in RAW_COLUMNS
+)
+
+ID_VARIANTS_SQL = """
+SELECT lower(trim(id, ' ')) AS norm_id, count(DISTINCT id) AS variants, count(*) AS fetches
+FROM brewery_fetches WHERE id IS NOT NULL AND lower(trim(id, ' ')) <> ''
+GROUP BY 1 HAVING count(DISTINCT id) >= 2
+"""
+
+DUPLICATE_FETCHES_SQL = f"""
+SELECT id, count(*) AS copies, count(DISTINCT ({", ".join(RAW_COLUMNS)})) AS versions,
+       min(fetch_seq) AS first_seq, max(fetch_seq) AS last_seq
+FROM brewery_fetches WHERE id IS NOT NULL AND id <> ''
+GROUP BY id HAVING count(*) >= 2
+"""
+
+CONFLICTING_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, '{c}' AS column, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) "
+    f"AS distinct_values FROM brewery_fetches WHERE id IS NOT NULL AND id <> '' GROUP BY id "
+    f"HAVING count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) >= 2"
+    for c in RAW_COLUMNS
+    if c != "id"
+)
+
+DISTINCT_BREWERIES_BY_COUNTRY_SQL = f"""
+SELECT nullif({_title_case_sql('country')}, '') AS country,
+       count(DISTINCT CASE WHEN id <> '' THEN id END) AS breweries, count(*) AS fetches
+FROM brewery_fetches GROUP BY 1
+"""
