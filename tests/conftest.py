@@ -38,6 +38,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("tierlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        # Test tables are tiny: keep one shuffle partition per core so writes
+        # to many folders run in parallel instead of in one merged task.
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierlake.operators.clean import clean_records, missing_required, validity
 from tierlake.operators.dedup import dedup_by_key, dedup_first_by_key
@@ -91,7 +90,3 @@ def rejected_rows(records: DataFrame, spec: LakeSpec = BREWERIES, order_by: Sequ
     """Rows of :func:`silver_rows` that validation drops, with ``missing`` required columns."""
     cleaned = silver_rows(records, spec, order_by)
     return cleaned.where(~validity(spec)).withColumn("missing", missing_required(spec))
-
-
-def with_missing(df: DataFrame, spec: LakeSpec = BREWERIES) -> DataFrame:
-    return df.withColumn("missing", missing_required(spec)).where(F.size("missing") > 0)
