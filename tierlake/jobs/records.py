@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import day_labels, ingest_day
 from tierlake.jobs.tables import fetches
 from tierlake.operators import clean, profile
+from tierlake.operators import dates as dating
 from tierlake.operators.aggregate import count_by as count_rows_by
 from tierlake.operators.aggregate import with_share
 from tierlake.operators.dedup import dedup_by_key as keep_any_per_key
@@ -102,14 +102,14 @@ def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_ingest_date(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A reproducible ingest day in 2023..2025 for every fetch, keyed on fetch_seq."""
-    df = fetches(spark, tables_dir)
-    return df.select(SEQ, ingest_day(2023, 2025, seed, SEQ).alias("ingest_date"))
+    df = fetches(spark, tables_dir).select(SEQ)
+    return dating.assign_ingest_date(df, [SEQ], 2023, 2025, seed)
 
 
 def date_partition_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-padded year, month and day text of each fetch time."""
-    labels = day_labels("fetched_at")
-    return fetches(spark, tables_dir).select(SEQ, *[labels[k].alias(k) for k in ("year", "month", "day")])
+    df = fetches(spark, tables_dir).select(SEQ, "fetched_at")
+    return dating.date_partition_columns(df, "fetched_at").drop("fetched_at")
 
 
 def to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

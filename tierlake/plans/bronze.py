@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import day_labels, ingest_day
+from tierlake.operators.dates import assign_ingest_date, date_partition_columns
 from tierlake.operators.json_records import explode_json_array
 from tierlake.sources.http import RESULT_SCHEMA
 from tierlake.sources.jsonl import jsonl_partitioned_append
@@ -41,12 +41,8 @@ def dated_records(fetched: DataFrame, start_year: int, end_year: int, seed: int)
     records = explode_json_array(
         fetched.where(F.col("body").isNotNull()).select("request_no", "body"), "body", "value"
     )
-    day = ingest_day(start_year, end_year, seed, "request_no", "pos")
-    labels = day_labels(day)
-    return records.select(
-        "request_no", "pos", labels["year"].alias("year"), labels["month"].alias("month"),
-        labels["day"].alias("day"), "value",
-    )
+    dated = assign_ingest_date(records, ["request_no", "pos"], start_year, end_year, seed, "_day")
+    return date_partition_columns(dated, "_day").select(*BRONZE_RECORD_COLUMNS)
 
 
 def stage_fetch_results(spark: SparkSession, fetched: DataFrame, stage_path: str, observation: Observation) -> DataFrame:
