@@ -70,6 +70,29 @@ def bronze_day_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bronze_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines stored more than once (a rerun appended the same record again).
+
+    One row per repeated line text: the first line number holding it, how
+    many copies bronze holds and in how many day folders.  Exact repeats
+    are harmless to silver (deduplication) but show reruns and their cost.
+    """
+    lines = bronze_lines(spark, tables_dir)
+    per_day = lines.groupBy("line", *DAY_LABELS).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first")
+    )
+    return (
+        per_day.groupBy("line")
+        .agg(
+            F.min("_first").alias("first_line_id"),
+            F.sum("_n").cast("bigint").alias("copies"),
+            F.count(F.lit(1)).alias("day_folders"),
+        )
+        .where(F.col("copies") >= 2)
+        .select("first_line_id", "copies", "day_folders")
+    )
+
+
 def malformed_bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are not exactly one complete JSON object, with their length in characters."""
     df = bronze_lines(spark, tables_dir)
@@ -122,6 +145,12 @@ SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day
 FROM bronze_lines GROUP BY ALL
 """
 
+REPEATED_LINES_SQL = """
+SELECT min(line_id) AS first_line_id, count(*) AS copies,
+       count(DISTINCT (year, month, day)) AS day_folders
+FROM bronze_lines GROUP BY line HAVING count(*) >= 2
+"""
+
 MALFORMED_LINES_SQL = """
 SELECT line_id, year, month, day, length(line) AS chars FROM bronze_lines
 WHERE NOT coalesce(try(json_type(line)) = 'OBJECT', false)
