@@ -75,7 +75,7 @@ def test_golden_silver_and_gold(spark, scratch_dir, ansi):
 
 
 def test_scan_keeps_one_row_per_line(spark, scratch_dir):
-    lines = GOLDEN_LINES + ['[{"id":"x"},{"id":"y"}]', '"scalar"', ""]
+    lines = GOLDEN_LINES + ['[{"id":"x"},{"id":"y"}]', '"scalar"', "", '{"id":"t"} trailing']
     df = spark.createDataFrame([(v, "2024", "01", "02") for v in lines], "value string, year string, month string, day string")
     jsonl_partitioned_append(df, f"{scratch_dir}/b", ["year", "month", "day"])
     scanned = jsonl_schema_scan(spark, f"{scratch_dir}/b", RAW_SCHEMA)
@@ -83,7 +83,7 @@ def test_scan_keeps_one_row_per_line(spark, scratch_dir):
     assert dict(scanned.dtypes)["year"] == "int"
     by_id = {r["id"]: r for r in scanned.where(F.col("id").isNotNull()).collect()}
     assert by_id["7"]["longitude"] is None
-    assert scanned.where(F.col("id").isNull() & F.col("name").isNull()).count() == 4
+    assert scanned.where(F.col("id").isNull() & F.col("name").isNull()).count() == 5
 
 
 def test_strict_scan_fails_on_a_bad_line(spark, scratch_dir):

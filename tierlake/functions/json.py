@@ -6,10 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A JSON object line ends with its closing brace, optionally followed by JSON whitespace.
+OBJECT_END = "\\}[ \\t\\r\\n]*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ends_like_object(c: Column | str) -> Column:
+    """The text's last non-whitespace character is a closing brace.
+
+    JSON parsers stop after the first complete value, so this is what
+    rejects text that follows an object on the same line.
+    """
+    return _col(c).rlike(OBJECT_END)
+
+
 def json_type_name(variant: Column) -> Column:
     """JSON type of a variant value: string, number, boolean, object, array or null."""
     t = F.schema_of_variant(variant)
@@ -33,8 +46,7 @@ def parsed_object(c: Column | str) -> Column:
     text = _col(c)
     v = F.try_parse_json(text)
     is_object = F.schema_of_variant(v).startswith("OBJECT")
-    ends_with_brace = text.rlike("\\}[ \\t\\r\\n]*$")
-    return F.when(is_object & ends_with_brace, v)
+    return F.when(is_object & ends_like_object(text), v)
 
 
 def well_formed_object(c: Column | str) -> Column:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.operators.clean import clean_records, missing_required, validity
@@ -21,6 +20,7 @@ from tierlake.plans.spec import BREWERIES, LakeSpec
 from tierlake.sources.catalog import recover_partitions, register_external_table
 from tierlake.sources.jsonl import jsonl_schema_scan
 from tierlake.sources.parquet import parquet_partitioned_overwrite, parquet_scan
+from tierlake.workspace import new_run_dir
 
 
 def silver_rows(raw: DataFrame, spec: LakeSpec = BREWERIES, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -60,17 +60,17 @@ def silver_pipeline(
             _silver_select(cleaned.where(validity(spec)), spec), silver_path, spec.partition_cols
         )
     else:
-        # Both outputs come from one deduplication: keep it on executors
-        # (recomputed from bronze if an executor is lost) for the two writes.
-        cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            parquet_partitioned_overwrite(
-                _silver_select(cleaned.where(validity(spec)), spec), silver_path, spec.partition_cols
-            )
-            rejects = cleaned.where(~validity(spec)).withColumn("missing", missing_required(spec))
-            rejects.write.mode("overwrite").parquet(rejects_path)
-        finally:
-            cleaned.unpersist()
+        # Both outputs come from one deduplication.  It is written once as a
+        # staged table in the shared checkpoint folder, so neither write (nor
+        # a lost executor) repeats the shuffle over all of bronze.
+        stage = new_run_dir(spark, "silver-stage")
+        cleaned.write.mode("errorifexists").parquet(stage)
+        staged = spark.read.schema(cleaned.schema).parquet(stage)
+        parquet_partitioned_overwrite(
+            _silver_select(staged.where(validity(spec)), spec), silver_path, spec.partition_cols
+        )
+        rejects = staged.where(~validity(spec)).withColumn("missing", missing_required(spec))
+        rejects.write.mode("overwrite").parquet(rejects_path)
     if table is not None:
         register_external_table(
             spark, spec.silver_schema, table[0], table[1], silver_path, spec.partition_cols

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierlake.functions.json import ends_like_object
+
 LINE_SEP = "\n"
 
 
@@ -55,9 +57,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType, mode: str = "PERMISSIVE"
     PERMISSIVE: an absent field or JSON null gives null, unknown fields are
     ignored, a number or object in a string field gives its JSON text, a
     wrongly typed value in a numeric field gives null, and a line that is not
-    a JSON object gives a row of nulls.  FAILFAST raises on the first bad line.
+    a JSON object gives a row of nulls (text after the closing brace
+    included).  FAILFAST raises on the first bad line.
     """
-    parsed = F.from_json(F.col(line_col), schema, {"mode": mode})
+    text = F.col(line_col)
+    parsed = F.from_json(text, schema, {"mode": mode})
+    if mode.upper() == "FAILFAST":
+        bad = F.raise_error(F.concat(F.lit("malformed bronze line: "), F.substring(text, 1, 200)))
+        parsed = F.when(text.isNotNull() & ~ends_like_object(text), bad).otherwise(parsed)
+    else:
+        parsed = F.when(ends_like_object(text), parsed)
     rest = [c for c in lines.columns if c != line_col]
     return lines.select(*[parsed[f.name].alias(f.name) for f in schema.fields], *rest)
 
