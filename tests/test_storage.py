@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.helpers import assert_same_rows, rows_of_spark
 from tierlake.schemas import RAW_SCHEMA, partitioned_schema
 from tierlake.sources.catalog import describe_columns, recover_partitions, register_external_table
 from tierlake.sources.jsonl import jsonl_date_range_scan, jsonl_partitioned_append, read_lines
@@ -92,3 +93,16 @@ def test_register_is_create_if_absent_and_sync_follows_storage(spark, scratch_di
     props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     assert props.get("classification") == "parquet"
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_typed_records_land_in_bronze_and_read_back(spark, scratch_dir, sf001):
+    from tierlake.jobs.tables import fetches
+    from tierlake.plans.bronze import append_records
+    from tierlake.sources.jsonl import jsonl_schema_scan
+
+    raw = fetches(spark, sf001)
+    written = append_records(raw, scratch_dir, RAW_SCHEMA.fieldNames(), ["fetch_seq"])
+    assert written == raw.count()
+    back = jsonl_schema_scan(spark, f"{scratch_dir}/bronze", RAW_SCHEMA).drop("year", "month", "day")
+    cols = RAW_SCHEMA.fieldNames()
+    assert_same_rows(rows_of_spark(back, cols), rows_of_spark(raw, cols))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators.dates import assign_ingest_date, date_partition_columns
-from tierlake.operators.json_records import explode_json_array
+from tierlake.operators.json_records import explode_json_array, to_json_lines
 from tierlake.sources.http import RESULT_SCHEMA
 from tierlake.sources.jsonl import jsonl_partitioned_append
 
@@ -56,6 +56,35 @@ def stage_fetch_results(spark: SparkSession, fetched: DataFrame, stage_path: str
     return spark.read.schema(RESULT_SCHEMA).parquet(stage_path)
 
 
+def append_records(
+    records: DataFrame,
+    lake_root: str,
+    cols,
+    key_cols,
+    *,
+    start_year: int = 2023,
+    end_year: int = 2025,
+    seed: int = 42,
+) -> int:
+    """Append typed records of any table to ``<lake_root>/bronze`` as dated JSON lines.
+
+    Each row becomes one JSON object of ``cols`` (nulls written as ``null``),
+    dated by a hash of ``key_cols``.  Returns the number of lines written,
+    counted by the write.
+    """
+    lines = to_json_lines(records, cols, "value")
+    dated = date_partition_columns(
+        assign_ingest_date(lines, key_cols, start_year, end_year, seed, "_day"), "_day"
+    )
+    obs = Observation(f"records-{uuid.uuid4().hex}")
+    jsonl_partitioned_append(
+        dated.select("value", "year", "month", "day").observe(obs, F.count(F.lit(1)).alias("records")),
+        f"{lake_root.rstrip('/')}/bronze",
+        ("year", "month", "day"),
+    )
+    return int(obs.get["records"])
+
+
 def bronze_pipeline(
     spark: SparkSession,
     fetched: DataFrame,

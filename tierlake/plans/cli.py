@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.operators.fetch import replay_responses
 from tierlake.plans.bronze import bronze_pipeline
 from tierlake.plans.gold import gold_pipeline
-from tierlake.plans.lake import GOLD_TABLE, SILVER_TABLE, daily_run
+from tierlake.plans.lake import GOLD_TABLE, SILVER_TABLE, medallion_pipeline
 from tierlake.plans.silver import silver_pipeline
 from tierlake.sources.http import http_json_source
 
@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "gold":
         gold_pipeline(spark, args.source, args.target, table=None if args.no_register else GOLD_TABLE)
     else:
-        run = daily_run(
+        run = medallion_pipeline(
             spark, _fetched(spark, args), args.lake_root,
             start_year=args.start_year, end_year=args.end_year, seed=args.seed,
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.operators.aggregate import count_by
 from tierlake.plans.spec import BREWERIES, LakeSpec
-from tierlake.sources.catalog import register_external_table
+from tierlake.sources.catalog import refresh_table, register_external_table
 from tierlake.sources.parquet import parquet_overwrite, parquet_scan
 
 
@@ -32,4 +32,5 @@ def gold_pipeline(
     parquet_overwrite(gold_rows(silver, spec), gold_path)
     if table is not None:
         register_external_table(spark, spec.gold_schema, table[0], table[1], gold_path)
+        refresh_table(spark, table[0], table[1])
     return parquet_scan(spark, gold_path, spec.gold_schema)

@@ -53,7 +53,7 @@ class DailyRun:
     gold: DataFrame
 
 
-def daily_run(
+def medallion_pipeline(
     spark: SparkSession,
     fetched: DataFrame,
     lake_root: str,

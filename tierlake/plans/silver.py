@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.operators.clean import clean_records, missing_required, validity
 from tierlake.operators.dedup import dedup_by_key, dedup_first_by_key
 from tierlake.plans.spec import BREWERIES, LakeSpec
-from tierlake.sources.catalog import recover_partitions, register_external_table
+from tierlake.sources.catalog import recover_partitions, refresh_table, register_external_table
 from tierlake.sources.jsonl import jsonl_schema_scan
 from tierlake.sources.parquet import parquet_partitioned_overwrite, parquet_scan
 from tierlake.workspace import new_run_dir
@@ -76,6 +76,7 @@ def silver_pipeline(
             spark, spec.silver_schema, table[0], table[1], silver_path, spec.partition_cols
         )
         recover_partitions(spark, table[0], table[1])
+        refresh_table(spark, table[0], table[1])
     return parquet_scan(spark, silver_path, spec.silver_schema)
 
 

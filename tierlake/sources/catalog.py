@@ -64,6 +64,12 @@ def recover_partitions(spark: SparkSession, database: str, table: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {table_name(database, table)} SYNC PARTITIONS")
 
 
+def refresh_table(spark: SparkSession, database: str, table: str) -> None:
+    """Drop cached file listings of a registered table after its files were rewritten."""
+    if spark.catalog.tableExists(table_name(database, table)):
+        spark.catalog.refreshTable(table_name(database, table))
+
+
 def describe_columns(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The table's columns as the catalog reports them: name, type, partition flag."""
     cols = spark.catalog.listColumns(table_name(database, table))
