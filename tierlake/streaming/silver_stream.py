@@ -36,9 +36,16 @@ def start_silver_stream(
     line_col: str = "line",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append new silver rows to ``silver_path``, partitioned by the spec's partition columns."""
+    """Append new silver rows to ``silver_path``, partitioned by the spec's partition columns.
+
+    Rows are hash-partitioned on the partition columns first, so each
+    micro-batch writes one file per silver folder instead of one per state
+    partition and folder.  A micro-batch is bounded by the trigger, so a
+    folder holding many rows costs one task per batch, not a whole table.
+    """
     writer = (
         incremental_silver_rows(lines, spec, line_col)
+        .repartition(*spec.partition_cols)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*spec.partition_cols)
