@@ -14,30 +14,37 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+# Local folders chosen for local-mode applications that set no checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a Spark Connect session has no SparkContext
+        return None
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    folder).  A session running in local mode is one machine, so when the
-    setting is absent there a fresh local folder is made and set as the
-    checkpoint folder.  On a cluster the setting is required.
+    Read from ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``).  A session running in local mode is
+    one machine, so when neither is set there a fresh local folder is used
+    for the application.  On a cluster the setting is required.
     """
-    root = spark.conf.get(_CONF_KEY, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    f"set {_CONF_KEY} to a folder every executor can reach; "
-                    "tierlake stages intermediate tables there"
-                )
-            root = tempfile.mkdtemp(prefix="tierlake-")
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    root = spark.conf.get(_CONF_KEY, None) or _context_checkpoint_dir(spark)
+    if root:
+        return root.rstrip("/")
+    app = spark.conf.get("spark.app.id", "")
+    if app not in _LOCAL_ROOTS:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise RuntimeError(
+                f"set {_CONF_KEY} to a folder every executor can reach; "
+                "tierlake stages intermediate tables there"
+            )
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tierlake-")
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
