@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tierlake.sources import retry_policy as policy
+from tierlake.workspace import ship_to_executors
 
 RESULT_SCHEMA = "request_no bigint, status int, attempts int, body string, error string"
 
@@ -135,5 +136,6 @@ def http_json_source(
             out = pd.DataFrame(rows, columns=["request_no", "status", "attempts", "body", "error"])
             yield out.astype({"request_no": "int64", "status": "Int32", "attempts": "int32"})
 
+    ship_to_executors(requests_df.sparkSession)
     planned = requests_df.select("request_no", url_col).repartition(max(1, int(max_concurrency)))
     return planned.mapInPandas(run, RESULT_SCHEMA)

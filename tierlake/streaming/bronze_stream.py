@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tierlake.plans.bronze import dated_records
 from tierlake.sources import retry_policy as policy
 from tierlake.sources.http import RESULT_SCHEMA, is_json_array
+from tierlake.workspace import ship_to_executors
 
 STATE_SCHEMA = "decided boolean, last_attempt int"
 
@@ -69,6 +70,7 @@ def _decide(
 
 def decided_calls(attempts: DataFrame) -> DataFrame:
     """Streaming result rows of decided calls, emitted once per call."""
+    ship_to_executors(attempts.sparkSession)
     cols = attempts.select("request_no", "attempt", "status", "retry_after", "body", "error")
     return cols.groupBy("request_no").applyInPandasWithState(
         _decide, RESULT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

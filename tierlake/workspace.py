@@ -8,14 +8,18 @@ gets a new, uniquely named sub-folder; nothing is ever deleted here.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 # Local folders chosen for local-mode applications that set no checkpoint folder.
 _LOCAL_ROOTS: dict[str, str] = {}
+# Applications the package has been shipped to.
+_SHIPPED: set[str] = set()
 
 
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -50,3 +54,29 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under :func:`shared_root` for one run."""
     return f"{shared_root(spark)}/tierlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (the HTTP client, the streaming
+    call decisions) call this.  The package is zipped on the driver and
+    handed to Spark, which copies it to every executor; where the package is
+    already installed on the cluster this is harmless.
+    """
+    app = spark.conf.get("spark.app.id", "")
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tierlake-pkg-"), "tierlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:  # a Spark Connect session ships Python files as artifacts
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(app)
