@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one arbitrary row per key.  Keys compare exactly; null keys form one group."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per key.  Keys compare exactly; null keys form one group.
+
+    The kept row is the smallest by content (``min`` over the row as a
+    struct), so it depends neither on how often a row was stored nor on
+    file order or partitioning: rebuilding from a bronze layer that holds
+    extra copies gives the same rows.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
+    return picked.select(*[F.col(c) for c in keys], "_row.*").select(*df.columns)
 
 
 def dedup_first_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
