@@ -34,7 +34,7 @@ FETCH_COLUMNS = ("batch_no", "pos", "fetched_at")
 
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One arbitrary fetched copy per exact id (null ids are one group)."""
+    """One fetched copy per exact id, the smallest by content (null ids are one group)."""
     return keep_any_per_key(fetches(spark, tables_dir), SPEC.key)
 
 

@@ -11,6 +11,7 @@ counted by the write itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.dates import assign_ingest_date, date_partition_columns
 from tierlake.operators.json_records import explode_json_array, to_json_lines
-from tierlake.sources.http import RESULT_SCHEMA
+from tierlake.sources.http import RESULT_COLUMNS, RESULT_SCHEMA
 from tierlake.sources.jsonl import jsonl_partitioned_append
 
 BRONZE_RECORD_COLUMNS = ("request_no", "pos", "year", "month", "day", "value")
@@ -48,7 +49,7 @@ def dated_records(fetched: DataFrame, start_year: int, end_year: int, seed: int)
 def stage_fetch_results(spark: SparkSession, fetched: DataFrame, stage_path: str, observation: Observation) -> DataFrame:
     """Write fetch results once and read them back; counts failed calls while writing."""
     (
-        fetched.select(*[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
+        fetched.select(*RESULT_COLUMNS)
         .observe(observation, F.count_if(F.col("error").isNotNull()).alias("failed"))
         .write.mode("errorifexists")
         .parquet(stage_path)
@@ -59,8 +60,8 @@ def stage_fetch_results(spark: SparkSession, fetched: DataFrame, stage_path: str
 def append_records(
     records: DataFrame,
     lake_root: str,
-    cols,
-    key_cols,
+    cols: Sequence[str],
+    key_cols: Sequence[str],
     *,
     start_year: int = 2023,
     end_year: int = 2025,

@@ -28,6 +28,7 @@ from tierlake.sources import retry_policy as policy
 from tierlake.workspace import ship_to_executors
 
 RESULT_SCHEMA = "request_no bigint, status int, attempts int, body string, error string"
+RESULT_COLUMNS = ("request_no", "status", "attempts", "body", "error")
 
 
 @dataclass(frozen=True)
