@@ -61,3 +61,19 @@ def test_bronze_stream_restart_neither_loses_nor_repeats(spark, scratch_dir, sf0
     assert got == want
     lines = spark.read.schema("value string").text(paths.bronze).count()
     assert lines == sum(want.values())
+
+
+def test_streams_with_no_input_read_as_empty(spark, scratch_dir, sf001):
+    lines = bronze_lines(spark, sf001)
+    landing = f"{scratch_dir}/empty-landing"
+    _land(lines.limit(0), landing, "part-a")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{landing}/*")
+    start_silver_stream(stream, f"{scratch_dir}/silver", f"{scratch_dir}/ckpt", available_now=True).awaitTermination()
+    assert read_stream_silver(spark, f"{scratch_dir}/silver").count() == 0
+    start_gold_stream(spark, f"{scratch_dir}/silver", f"{scratch_dir}/gold", f"{scratch_dir}/gckpt",
+                      available_now=True).awaitTermination()
+    log = api_responses(spark, sf001)
+    _land(log.limit(0), f"{scratch_dir}/no-answers", "part-a")
+    answers = spark.readStream.schema(log.schema).parquet(f"{scratch_dir}/no-answers/*")
+    paths = run_bronze_ingest_stream(spark, answers, f"{scratch_dir}/lake")
+    assert stream_records(spark, paths).count() == 0

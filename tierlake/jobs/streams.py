@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.plans.bronze import BRONZE_RECORD_COLUMNS
 from tierlake.plans.lake import LakeLayout
 from tierlake.plans.spec import BREWERIES
-from tierlake.sources.parquet import parquet_scan
+from tierlake.sources.parquet import parquet_scan_or_empty
 from tierlake.streaming.bronze_stream import run_bronze_ingest_stream, stream_records
 from tierlake.streaming.gold_stream import start_gold_stream
 from tierlake.streaming.silver_stream import read_stream_silver, start_silver_stream
@@ -69,4 +69,4 @@ def gold_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, layout.silver, layout.gold, f"{layout.root}/_stream/checkpoints/gold", SPEC, available_now=True
     )
     query.awaitTermination()
-    return parquet_scan(spark, layout.gold, SPEC.gold_schema)
+    return parquet_scan_or_empty(spark, layout.gold, SPEC.gold_schema)

@@ -23,12 +23,22 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tierlake.sources import retry_policy as policy
 from tierlake.workspace import ship_to_executors
 
 RESULT_SCHEMA = "request_no bigint, status int, attempts int, body string, error string"
 RESULT_COLUMNS = ("request_no", "status", "attempts", "body", "error")
+RESULT_STRUCT = T.StructType(
+    [
+        T.StructField("request_no", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("attempts", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
 
 
 @dataclass(frozen=True)

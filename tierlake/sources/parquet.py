@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,3 +43,17 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def parquet_scan_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`parquet_scan`, but a location nothing was written to yet reads as zero rows.
+
+    A streaming sink creates its folder with its first micro-batch, so a
+    stream that had no input leaves no folder behind.
+    """
+    try:
+        return parquet_scan(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

@@ -25,7 +25,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierlake.plans.bronze import dated_records
 from tierlake.sources import retry_policy as policy
-from tierlake.sources.http import RESULT_SCHEMA, is_json_array
+from tierlake.sources.http import RESULT_SCHEMA, RESULT_STRUCT, is_json_array
+from tierlake.sources.parquet import parquet_scan_or_empty
 from tierlake.workspace import ship_to_executors
 
 STATE_SCHEMA = "decided boolean, last_attempt int"
@@ -157,10 +158,11 @@ def run_bronze_ingest_stream(
 def stream_records(spark: SparkSession, paths: BronzeStreamPaths, start_year: int = 2023,
                    end_year: int = 2025, seed: int = 42) -> DataFrame:
     """The records the stream appended: ``request_no, pos, year, month, day, value``."""
-    calls = spark.read.schema(RESULT_SCHEMA).parquet(paths.results)
+    calls = parquet_scan_or_empty(spark, paths.results, RESULT_STRUCT)
     return dated_records(calls, start_year, end_year, seed)
 
 
 def stream_failures(spark: SparkSession, paths: BronzeStreamPaths) -> DataFrame:
     """Decided calls that failed, with their error."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(paths.results).where(F.col("error").isNotNull())
+    calls = parquet_scan_or_empty(spark, paths.results, RESULT_STRUCT)
+    return calls.where(F.col("error").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierlake.operators.clean import clean_records, validity
 from tierlake.plans.spec import BREWERIES, LakeSpec
 from tierlake.sources.jsonl import parse_lines
+from tierlake.sources.parquet import parquet_scan_or_empty
 
 
 def incremental_silver_rows(lines: DataFrame, spec: LakeSpec = BREWERIES, line_col: str = "line") -> DataFrame:
@@ -57,4 +58,4 @@ def start_silver_stream(
 
 def read_stream_silver(spark: SparkSession, silver_path: str, spec: LakeSpec = BREWERIES) -> DataFrame:
     """The silver rows committed so far (only files the sink committed are read)."""
-    return spark.read.schema(spec.silver_schema).parquet(silver_path)
+    return parquet_scan_or_empty(spark, silver_path, spec.silver_schema)
