@@ -36,3 +36,10 @@ def test_first_copy_dedup_combines_map_side(spark, sf001):
 def test_reports_use_no_distinct_expansion(spark, sf001):
     for job in (records.duplicate_fetch_report, records.id_variants, records.distinct_breweries_by_country):
         assert "Expand" not in _plan(job(spark, sf001)), job.__name__
+
+
+def test_silver_reports_read_only_what_they_count(spark, sf001):
+    plan = _plan(records.brewery_type_counts_by_city(spark, sf001))
+    read = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "phone" not in read and "website_url" not in read and "latitude" not in read
+    assert "state:string" in read and "fetch_seq" in read

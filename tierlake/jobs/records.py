@@ -117,9 +117,9 @@ def to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serialise_json_lines(fetches(spark, tables_dir), RAW_COLUMNS).select(SEQ, "value")
 
 
-def _clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _clean_records(spark: SparkSession, tables_dir: str, outputs=None) -> DataFrame:
     raw = fetches(spark, tables_dir).drop(*FETCH_COLUMNS)
-    return silver_from_records(raw, SPEC, [SEQ])
+    return silver_from_records(raw, SPEC, [SEQ], outputs)
 
 
 def silver_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,18 +129,21 @@ def silver_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brewery_type_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breweries of each type per city, from silver rows, without writing files."""
-    return count_rows_by(_clean_records(spark, tables_dir), GOLD_DIMENSIONS, GOLD_COUNT)
+    rows = _clean_records(spark, tables_dir, GOLD_DIMENSIONS)
+    return count_rows_by(rows, GOLD_DIMENSIONS, GOLD_COUNT)
 
 
 def breweries_by_country_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breweries of each type per country with the type's share of the country."""
-    counts = count_rows_by(_clean_records(spark, tables_dir), ["country", "brewery_type"], GOLD_COUNT)
+    rows = _clean_records(spark, tables_dir, ["country", "brewery_type"])
+    counts = count_rows_by(rows, ["country", "brewery_type"], GOLD_COUNT)
     return with_share(counts, GOLD_COUNT, "share", within=["country"])
 
 
 def contact_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: silver breweries with a website, a phone, coordinates, a usable phone."""
-    return _clean_records(spark, tables_dir).groupBy("country").agg(
+    outputs = ["country", "has_website", "has_phone", "has_geolocation", "cleaned_phone"]
+    return _clean_records(spark, tables_dir, outputs).groupBy("country").agg(
         F.count(F.lit(1)).alias("breweries"),
         F.count_if("has_website").alias("with_website"),
         F.count_if("has_phone").alias("with_phone"),
@@ -151,7 +154,9 @@ def contact_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFra
 
 def geolocation_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geolocated silver breweries whose coordinates are NaN, out of range or zero."""
-    rows = profile.geolocation_anomalies(_clean_records(spark, tables_dir))
+    rows = profile.geolocation_anomalies(
+        _clean_records(spark, tables_dir, ["id", "latitude", "longitude", "has_geolocation"])
+    )
     return rows.select("id", "latitude", "longitude", "anomaly")
 
 

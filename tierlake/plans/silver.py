@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.operators.clean import clean_records, missing_required, validity
 from tierlake.operators.dedup import dedup_by_key, dedup_first_by_key
@@ -81,9 +82,25 @@ def silver_pipeline(
 
 
 def silver_from_records(
-    records: DataFrame, spec: LakeSpec = BREWERIES, order_by: Sequence[str] = ("fetch_seq",)
+    records: DataFrame,
+    spec: LakeSpec = BREWERIES,
+    order_by: Sequence[str] = ("fetch_seq",),
+    outputs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Silver rows from already-typed records, keeping the first copy per key by ``order_by``."""
+    """Silver rows from already-typed records, keeping the first copy per key by ``order_by``.
+
+    With ``outputs``, only the raw columns those cleaned columns (and
+    validation) depend on are read and carried through the deduplication
+    shuffle; the others are typed nulls, so use only ``outputs`` of the
+    result.  The survivor depends on ``order_by`` alone, so the rows kept
+    are the same either way.
+    """
+    if outputs is not None:
+        keep = spec.raw_inputs(outputs) | set(order_by)
+        records = records.select(
+            *[F.col(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in records.schema.fields]
+        )
     return silver_rows(records, spec, order_by).where(validity(spec))
 
 

@@ -6,6 +6,7 @@ needs its own :class:`LakeSpec`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -36,6 +37,20 @@ class LakeSpec:
     def raw_columns(self) -> tuple[str, ...]:
         return tuple(self.raw_schema.fieldNames())
 
+    def raw_inputs(self, outputs: Iterable[str]) -> set[str]:
+        """Raw columns that the cleaned columns ``outputs`` and validation depend on."""
+        flags, digits, fallbacks = dict(self.presence_flags), dict(self.digits), dict(self.fallbacks)
+        need = set(self.key) | set(self.required) | set(outputs)
+        for c in list(need):
+            if c in flags:
+                need.add(flags[c])
+            if c in digits:
+                need.add(digits[c])
+            if c == self.all_present[0]:
+                need.update(self.all_present[1])
+        need |= {fallbacks[c] for c in need if c in fallbacks}
+        return need
+
 
 BREWERIES = LakeSpec(
     raw_schema=schemas.RAW_SCHEMA,
