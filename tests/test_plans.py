@@ -42,4 +42,4 @@ def test_silver_reports_read_only_what_they_count(spark, sf001):
     plan = _plan(records.brewery_type_counts_by_city(spark, sf001))
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "phone" not in read and "website_url" not in read and "latitude" not in read
-    assert "state:string" in read and "fetch_seq" in read
+    assert read.startswith("struct<fetch_seq:bigint,id:string")
