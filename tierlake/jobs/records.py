@@ -170,7 +170,7 @@ def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tierlake.workspace import new_run_dir
 
     raw = fetches(spark, tables_dir).drop(*FETCH_COLUMNS)
-    rejects = rejected_rows(raw, SPEC, [SEQ]).select("id", SEQ, "missing")
+    rejects = rejected_rows(raw, SPEC, [SEQ], SPEC.required).select("id", SEQ, "missing")
     path = LakeLayout(new_run_dir(spark, "silver-rejects")).silver_rejects
     rejects.write.mode("errorifexists").parquet(path)
     return spark.read.schema("id string, fetch_seq bigint, missing array<string>").parquet(path)

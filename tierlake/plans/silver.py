@@ -95,16 +95,31 @@ def silver_from_records(
     result.  The survivor depends on ``order_by`` alone, so the rows kept
     are the same either way.
     """
-    if outputs is not None:
-        keep = spec.raw_inputs(outputs) | set(order_by)
-        records = records.select(
-            *[F.col(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name)
-              for f in records.schema.fields]
-        )
+    records = _only_inputs_of(records, spec, order_by, outputs)
     return silver_rows(records, spec, order_by).where(validity(spec))
 
 
-def rejected_rows(records: DataFrame, spec: LakeSpec = BREWERIES, order_by: Sequence[str] = ("fetch_seq",)) -> DataFrame:
-    """Rows of :func:`silver_rows` that validation drops, with ``missing`` required columns."""
-    cleaned = silver_rows(records, spec, order_by)
+def _only_inputs_of(
+    records: DataFrame, spec: LakeSpec, order_by: Sequence[str], outputs: Sequence[str] | None
+) -> DataFrame:
+    if outputs is None:
+        return records
+    keep = spec.raw_inputs(outputs) | set(order_by)
+    return records.select(
+        *[F.col(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in records.schema.fields]
+    )
+
+
+def rejected_rows(
+    records: DataFrame,
+    spec: LakeSpec = BREWERIES,
+    order_by: Sequence[str] = ("fetch_seq",),
+    outputs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rows of :func:`silver_rows` that validation drops, with ``missing`` required columns.
+
+    ``outputs`` limits the columns read and shuffled, as in :func:`silver_from_records`.
+    """
+    cleaned = silver_rows(_only_inputs_of(records, spec, order_by, outputs), spec, order_by)
     return cleaned.where(~validity(spec)).withColumn("missing", missing_required(spec))
