@@ -6,9 +6,11 @@ whole-stage code generation.
 
 from tierlake.functions.dates import day_labels, ingest_day, uniform_day
 from tierlake.functions.json import (
+    ends_like_object,
     json_array_size,
     json_field_types,
     json_type_name,
+    parsed_object,
     top_level_keys,
     well_formed_object,
 )
@@ -24,11 +26,13 @@ __all__ = [
     "day_labels",
     "digits",
     "empty_as_null",
+    "ends_like_object",
     "ingest_day",
     "is_blank",
     "json_array_size",
     "json_field_types",
     "json_type_name",
+    "parsed_object",
     "strip_spaces",
     "title_case",
     "top_level_keys",

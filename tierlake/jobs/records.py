@@ -6,6 +6,8 @@ and data-quality reports on the raw fetches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serialise_json_lines(fetches(spark, tables_dir), RAW_COLUMNS).select(SEQ, "value")
 
 
-def _clean_records(spark: SparkSession, tables_dir: str, outputs=None) -> DataFrame:
+def _clean_records(spark: SparkSession, tables_dir: str, outputs: Sequence[str] | None = None) -> DataFrame:
     raw = fetches(spark, tables_dir).drop(*FETCH_COLUMNS)
     return silver_from_records(raw, SPEC, [SEQ], outputs)
 
