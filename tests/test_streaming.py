@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierlake.jobs.tables import api_responses, bronze_lines, fetch_requests
 from tierlake.operators.fetch import replay_responses
 from tierlake.plans.bronze import dated_records
-from tierlake.streaming.bronze_stream import run_bronze_ingest_stream, stream_records
+from tierlake.streaming.bronze_stream import run_bronze_ingest_stream, stream_failures, stream_records
 from tierlake.streaming.gold_stream import start_gold_stream
 from tierlake.streaming.silver_stream import read_stream_silver, start_silver_stream
 
@@ -61,6 +61,9 @@ def test_bronze_stream_restart_neither_loses_nor_repeats(spark, scratch_dir, sf0
     assert got == want
     lines = spark.read.schema("value string").text(paths.bronze).count()
     assert lines == sum(want.values())
+    batch_failed = replay_responses(fetch_requests(spark, sf001), log).where(F.col("error").isNotNull())
+    streamed_failed = stream_failures(spark, paths, fetch_requests(spark, sf001))
+    assert {r["request_no"] for r in streamed_failed.collect()} == {r["request_no"] for r in batch_failed.collect()}
 
 
 def test_streams_with_no_input_read_as_empty(spark, scratch_dir, sf001):

@@ -162,7 +162,26 @@ def stream_records(spark: SparkSession, paths: BronzeStreamPaths, start_year: in
     return dated_records(calls, start_year, end_year, seed)
 
 
-def stream_failures(spark: SparkSession, paths: BronzeStreamPaths) -> DataFrame:
-    """Decided calls that failed, with their error."""
+def stream_failures(
+    spark: SparkSession, paths: BronzeStreamPaths, planned: DataFrame | None = None
+) -> DataFrame:
+    """Calls that failed, with their error.
+
+    With ``planned`` (the planned calls, ``request_no``), calls that have no
+    deciding answer yet are reported too, with a null status and attempt
+    count: their remaining attempts never arrived.
+    """
     calls = parquet_scan_or_empty(spark, paths.results, RESULT_STRUCT)
-    return calls.where(F.col("error").isNotNull())
+    failed = calls.where(F.col("error").isNotNull())
+    if planned is None:
+        return failed
+    undecided = planned.select("request_no").join(calls.select("request_no"), "request_no", "left_anti")
+    return failed.unionByName(
+        undecided.select(
+            "request_no",
+            F.lit(None).cast("int").alias("status"),
+            F.lit(None).cast("int").alias("attempts"),
+            F.lit(None).cast("string").alias("body"),
+            F.lit("no deciding answer received").alias("error"),
+        )
+    )
