@@ -43,6 +43,10 @@ def test_date_range_scan_reads_only_its_folders(spark, scratch_dir):
     assert "PartitionFilters" in plan and "2023" not in got.inputFiles().__str__()
     empty = jsonl_date_range_scan(spark, scratch_dir, RAW_SCHEMA, dt.date(2030, 1, 1), dt.date(2030, 2, 1))
     assert empty.count() == 0
+    partial = jsonl_date_range_scan(spark, scratch_dir, RAW_SCHEMA, dt.date(2023, 12, 31), dt.date(2024, 2, 29))
+    assert sorted(r["id"] for r in partial.collect()) == ["2023-12-31", "2024-01-01", "2024-02-29"]
+    files = partial.inputFiles()
+    assert files and not any("month=03" in f or "month=04" in f for f in files)
 
 
 def test_partitioned_overwrite_replaces_partitions_and_keeps_text(spark, scratch_dir):

@@ -79,13 +79,20 @@ def jsonl_schema_scan(
     return parse_lines(lines, schema, mode)
 
 
-def _month_globs(start: dt.date, end: dt.date) -> str:
-    months: dict[int, list[str]] = {}
-    y, m = start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        months.setdefault(y, []).append(f"{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    parts = [f"year={y}/month={{{','.join(ms)}}}" for y, ms in months.items()]
+def _day_folder_globs(start: dt.date, end: dt.date) -> str:
+    """One path glob naming exactly the day folders from ``start`` to ``end``.
+
+    Whole months use ``day=*``; the first and last month list their days.
+    """
+    parts = []
+    first = dt.date(start.year, start.month, 1)
+    while first <= end:
+        nxt = dt.date(first.year + (first.month == 12), first.month % 12 + 1, 1)
+        lo, hi = max(first, start), min(nxt - dt.timedelta(days=1), end)
+        whole = lo == first and hi == nxt - dt.timedelta(days=1)
+        days = "*" if whole else "{" + ",".join(f"{d:02d}" for d in range(lo.day, hi.day + 1)) + "}"
+        parts.append(f"year={first.year}/month={first.month:02d}/day={days}")
+        first = nxt
     return parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
 
 
@@ -99,13 +106,14 @@ def jsonl_date_range_scan(
 ) -> DataFrame:
     """Bronze records whose day folder lies in ``start`` .. ``end`` (both inclusive).
 
-    Only the month folders of the range are listed (a path glob), and the day
-    bound is a partition filter, so folders outside the range are never read.
+    A path glob names exactly the day folders of the range, so no other
+    folder is listed or read; the day bound is also kept as a partition
+    filter.
     """
     if start > end:
         raise ValueError(f"start {start} is after end {end}")
     root = path.rstrip("/")
-    pattern = f"{root}/{_month_globs(start, end)}/day=*"
+    pattern = f"{root}/{_day_folder_globs(start, end)}"
     reader = spark.read.schema("value string").option("lineSep", LINE_SEP).option("basePath", root)
     try:
         lines = reader.text(pattern)
