@@ -23,3 +23,18 @@ def test_stages_chain_through_one_lake_root(spark, scratch_dir, sf001):
     assert cli.main(["daily", "--lake-root", other, *args]) == 0
     daily_gold = spark.read.schema(GOLD_SCHEMA).parquet(f"{other}/gold/breweries_distribution")
     assert Counter(tuple(r) for r in daily_gold.collect()) == Counter(tuple(r) for r in gold.collect())
+
+
+def test_streaming_stages_follow_bronze(spark, scratch_dir, sf001):
+    from tierlake.jobs.bronze import store_bronze
+
+    layout = store_bronze(spark, sf001, "cli-stream")
+    silver, gold = f"{scratch_dir}/silver", f"{scratch_dir}/gold"
+    assert cli.main(["stream-silver", "--bronze", layout.bronze, "--silver", silver,
+                     "--checkpoint", f"{scratch_dir}/c1", "--once"]) == 0
+    assert cli.main(["stream-gold", "--silver", silver, "--gold", gold, "--checkpoint", f"{scratch_dir}/c2", "--once"]) == 0
+    rows = spark.read.schema(SILVER_SCHEMA).parquet(silver)
+    ids = [r["id"] for r in rows.select("id").collect()]
+    assert ids and len(ids) == len(set(ids))
+    total = sum(r["total_breweries"] for r in spark.read.schema(GOLD_SCHEMA).parquet(gold).collect())
+    assert total == len(ids)

@@ -5,6 +5,8 @@
     silver  --source BRONZE_PATH --target SILVER_PATH [--no-register] [--rejects PATH] [--strict]
     gold    --source SILVER_PATH --target GOLD_PATH [--no-register]
     daily   --lake-root PATH (--requests FILE --responses FILE | --url URL --num-requests N)
+    stream-silver --bronze BRONZE_PATH --silver SILVER_PATH --checkpoint PATH [--once]
+    stream-gold   --silver SILVER_PATH --gold GOLD_PATH --checkpoint PATH [--once]
 
 ``--requests``/``--responses`` replay a recorded API log (Parquet tables of
 planned calls and answers); ``--url`` calls the API for real.
@@ -23,6 +25,8 @@ from tierlake.plans.gold import gold_pipeline
 from tierlake.plans.lake import GOLD_TABLE, SILVER_TABLE, medallion_pipeline
 from tierlake.plans.silver import silver_pipeline
 from tierlake.sources.http import http_json_source
+from tierlake.streaming.gold_stream import start_gold_stream
+from tierlake.streaming.silver_stream import start_silver_stream
 
 
 def _fetched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,9 +67,29 @@ def parser() -> argparse.ArgumentParser:
     g.add_argument("--target", required=True)
     g.add_argument("--no-register", action="store_true")
     _add_fetch_args(sub.add_parser("daily", help="bronze, then silver, then gold"))
+    ss = sub.add_parser("stream-silver", help="keep silver current as bronze lines land")
+    ss.add_argument("--bronze", required=True)
+    ss.add_argument("--silver", required=True)
+    ss.add_argument("--checkpoint", required=True)
+    ss.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    sg = sub.add_parser("stream-gold", help="keep gold current from streaming silver")
+    sg.add_argument("--silver", required=True)
+    sg.add_argument("--gold", required=True)
+    sg.add_argument("--checkpoint", required=True)
+    sg.add_argument("--once", action="store_true", help="process what has landed, then stop")
     return top
 
 
+def bronze_line_stream(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """New bronze lines as a stream of text rows named ``line`` (day folders globbed)."""
+    return (
+        spark.readStream.schema("value string")
+        .option("lineSep", "\n")
+        .text(f"{bronze_path.rstrip('/')}/year=*/month=*/day=*")
+        .withColumnRenamed("value", "line")
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tierlake-{args.stage}").getOrCreate()
@@ -85,6 +109,13 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.stage == "gold":
         gold_pipeline(spark, args.source, args.target, table=None if args.no_register else GOLD_TABLE)
+    elif args.stage == "stream-silver":
+        query = start_silver_stream(
+            bronze_line_stream(spark, args.bronze), args.silver, args.checkpoint, available_now=args.once
+        )
+        query.awaitTermination()
+    elif args.stage == "stream-gold":
+        start_gold_stream(spark, args.silver, args.gold, args.checkpoint, available_now=args.once).awaitTermination()
     else:
         run = medallion_pipeline(
             spark, _fetched(spark, args), args.lake_root,
