@@ -81,7 +81,12 @@ def parser() -> argparse.ArgumentParser:
 
 
 def bronze_line_stream(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """New bronze lines as a stream of text rows named ``line`` (day folders globbed)."""
+    """New bronze lines as a stream of text rows named ``line`` (day folders globbed).
+
+    For a bronze folder appended by batch runs.  A bronze folder written by
+    the streaming ingest is a file-sink output: read its root as a stream
+    instead, which follows the sink's commit log.
+    """
     return (
         spark.readStream.schema("value string")
         .option("lineSep", "\n")
