@@ -35,6 +35,13 @@ STATE_SCHEMA = "decided boolean, last_attempt int"
 def _decide(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Advance one call's decision with the attempt rows of this micro-batch.
+
+    State is ``(decided, last_attempt)``.  Rows at or below the last attempt
+    seen, beyond the attempt limit, or for an already decided call are
+    ignored.  The first attempt that succeeds or gives up, or the last
+    allowed attempt, decides the call and emits its result row once.
+    """
     (request_no,) = key
     decided, last = (state.get if state.exists else (False, 0))
     if decided:
