@@ -110,3 +110,14 @@ def test_typed_records_land_in_bronze_and_read_back(spark, scratch_dir, sf001):
     back = jsonl_schema_scan(spark, f"{scratch_dir}/bronze", RAW_SCHEMA).drop("year", "month", "day")
     cols = RAW_SCHEMA.fieldNames()
     assert_same_rows(rows_of_spark(back, cols), rows_of_spark(raw, cols))
+
+
+def test_a_failed_append_raises(spark, scratch_dir):
+    import pytest
+
+    blocked = f"{scratch_dir}/bronze"
+    with open(blocked, "w") as f:
+        f.write("a file where the bronze folder should be\n")
+    lines = spark.createDataFrame([("{}", "2024", "01", "01")], "value string, year string, month string, day string")
+    with pytest.raises(Exception):
+        jsonl_partitioned_append(lines, blocked, LABELS)
