@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,8 +114,6 @@ def test_typed_records_land_in_bronze_and_read_back(spark, scratch_dir, sf001):
 
 
 def test_a_failed_append_raises(spark, scratch_dir):
-    import pytest
-
     blocked = f"{scratch_dir}/bronze"
     with open(blocked, "w") as f:
         f.write("a file where the bronze folder should be\n")
