@@ -1,0 +1,50 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierlake.llm.common import staged
+
+
+def _pointed_at_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """One star step: each node points neighbours at the smallest node it sees.
+
+    With ``larger_only`` a node hands the smallest node to its larger
+    neighbours; otherwise to its smaller ones and itself.  Links between
+    different components never appear and none of a component gets lost.
+    """
+    if larger_only:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    else:
+        both = edges  # v < u in every row
+    least = both.groupBy("u").agg(F.min("v").alias("m"))
+    least = least.select("u", F.least("u", "m").alias("m"))
+    if larger_only:
+        out = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        out = both.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            least.select("u", F.col("m").alias("v"))
+        )
+    return out.where("u > v").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(u, v)``.
+
+    The component is the smallest node reachable.  Alternating large-star and
+    small-star steps, each written to the shared folder; a node's neighbours
+    are never gathered in one place.  Self links are ignored, so a node with
+    no other link is not listed.
+    """
+    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
+    state = None
+    while True:
+        edges = staged(_pointed_at_smallest(_pointed_at_smallest(edges, True), False), "component-links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
