@@ -55,12 +55,8 @@ def _set_builder(size: int):
     return build
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(u, v)`` whose full shingle sets are similar enough."""
-    pairs = staged(pairs, "near-candidates")
-    wanted = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi")
-    sets = staged(map_batches(texts, _set_builder(size), "doc_id long, shingles array<long>"), "near-sets")
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
@@ -115,8 +111,13 @@ def near_duplicates(
     stars = in_bucket.groupBy("bucket").agg(F.min("u").alias("v"), F.count("*").alias("n")).where("n > 1")
     shared = staged(in_bucket.join(stars, "bucket"), "near-buckets")
 
+    # Only documents that share a bucket need their full sets. Their ids are many, so both sides are shuffled.
+    wanted = shared.select(F.col("u").alias("doc_id")).distinct().hint("merge")
+    sharing = texts.join(wanted, "doc_id", "left_semi")
+    sets = staged(map_batches(sharing, _set_builder(shingle_words), "doc_id long, shingles array<long>"), "near-sets")
+
     tried = shared.where("u != v").select("u", "v").distinct()
-    links = staged(_confirmed(tried, texts, shingle_words, percent), "near-links")
+    links = staged(_confirmed(tried, sets, percent), "near-links")
     found = components(links)
 
     # What the stars can't tell: pairs of a bucket that lie in different components, neither being its star.
@@ -132,7 +133,7 @@ def near_duplicates(
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    more = staged(_confirmed(rest, texts, shingle_words, percent), "near-more-links")
+    more = staged(_confirmed(rest, sets, percent), "near-more-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
 
