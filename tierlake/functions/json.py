@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # A JSON object line ends with its closing brace, optionally followed by JSON whitespace.
@@ -23,6 +24,35 @@ def ends_like_object(c: Column | str) -> Column:
     return _col(c).rlike(OBJECT_END)
 
 
+# JSON as the standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _strictly(text: Column, kind: T.DataType) -> Column:
+    """The value of a text that is exactly one JSON value of this kind, else null.
+
+    The text is parsed inside an array and an object, so text after the value
+    breaks the whole and no part of it comes through.
+    """
+    whole = T.ArrayType(T.StructType([T.StructField("value", kind)]))
+    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+    return F.get(F.from_json(wrapped, whole, STRICT), F.lit(0))["value"]
+
+
+def json_record(c: Column | str, schema: T.StructType) -> Column:
+    """A text that is one JSON object, parsed with ``schema``; null for any other text.
+
+    Nothing is wrapped around the parsed record, so all its fields share one parse.
+    """
+    text = _col(c)
+    return _strictly(F.when(ends_like_object(text), text), schema)
+
+
+def json_elements(c: Column | str) -> Column:
+    """The elements, as JSON text, of a text that is one JSON array; null for any other text."""
+    return _strictly(_col(c), T.ArrayType(T.StringType()))
+
+
 def json_type_name(variant: Column) -> Column:
     """JSON type of a variant value: string, number, boolean, object, array or null."""
     t = F.schema_of_variant(variant)
@@ -51,7 +81,7 @@ def parsed_object(c: Column | str) -> Column:
 
 def well_formed_object(c: Column | str) -> Column:
     """True when the text is exactly one complete JSON object (never null)."""
-    return F.coalesce(parsed_object(c).isNotNull(), F.lit(False))
+    return json_record(c, T.StructType([T.StructField("id", T.StringType())])).isNotNull()
 
 
 def json_field_types(obj: Column) -> Column:
@@ -66,4 +96,4 @@ def top_level_keys(obj: Column) -> Column:
 
 def json_array_size(c: Column | str) -> Column:
     """Element count when the text is a JSON array (``[]`` gives 0), else null."""
-    return F.json_array_length(_col(c))
+    return F.array_size(json_elements(c))

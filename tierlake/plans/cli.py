@@ -9,15 +9,19 @@
     stream-gold   --silver SILVER_PATH --gold GOLD_PATH --checkpoint PATH [--once]
 
 ``--requests``/``--responses`` replay a recorded API log (Parquet tables of
-planned calls and answers); ``--url`` calls the API for real.
+planned calls and answers); ``--url`` calls the API for real.  A live run
+draws new random days for each ``--run-date`` (today by default); running a
+date again draws the same ones.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.operators.fetch import replay_responses
 from tierlake.plans.bronze import bronze_pipeline
@@ -34,12 +38,15 @@ def _fetched(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return replay_responses(spark.read.parquet(args.requests), spark.read.parquet(args.responses))
     if not args.url:
         raise SystemExit("give --requests and --responses, or --url")
-    calls = spark.range(args.num_requests).selectExpr("id AS request_no").selectExpr(
-        "request_no", f"'{args.url}' AS url"
-    )
+    calls = spark.range(args.num_requests).select(F.col("id").alias("request_no"), F.lit(args.url).alias("url"))
     return http_json_source(calls, max_concurrency=args.max_concurrency)
 
 
+def _day_seed(args: argparse.Namespace) -> int:
+    """Live calls are numbered from 0 in every run, so their random days also depend on the run's date."""
+    return args.seed + (args.run_date.toordinal() if args.url else 0)
+
+
 def _add_fetch_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--lake-root", required=True)
     p.add_argument("--requests")
@@ -50,6 +57,7 @@ def _add_fetch_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--start-year", type=int, default=2023)
     p.add_argument("--end-year", type=int, default=2025)
     p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today(), help="YYYY-MM-DD, for --url")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -103,7 +111,7 @@ def main(argv: list[str] | None = None) -> int:
             raise SystemExit("--start-year is after --end-year")
         run = bronze_pipeline(
             spark, _fetched(spark, args), args.lake_root,
-            start_year=args.start_year, end_year=args.end_year, seed=args.seed,
+            start_year=args.start_year, end_year=args.end_year, seed=_day_seed(args),
         )
         print(f"records written: {run.records_written}; failed calls: {run.failed_requests}")
     elif args.stage == "silver":
@@ -124,7 +132,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         run = medallion_pipeline(
             spark, _fetched(spark, args), args.lake_root,
-            start_year=args.start_year, end_year=args.end_year, seed=args.seed,
+            start_year=args.start_year, end_year=args.end_year, seed=_day_seed(args),
         )
         print(f"records written: {run.bronze.records_written}; failed calls: {run.bronze.failed_requests}")
     return 0

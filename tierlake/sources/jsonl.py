@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierlake.functions.json import ends_like_object
+from tierlake.functions.json import json_record, well_formed_object
 
 LINE_SEP = "\n"
 
@@ -61,12 +61,10 @@ def parse_lines(lines: DataFrame, schema: T.StructType, mode: str = "PERMISSIVE"
     included).  FAILFAST raises on the first bad line.
     """
     text = F.col(line_col)
-    parsed = F.from_json(text, schema, {"mode": mode})
+    parsed = json_record(text, schema)
     if mode.upper() == "FAILFAST":
-        bad = F.raise_error(F.concat(F.lit("malformed bronze line: "), F.substring(text, 1, 200)))
-        parsed = F.when(text.isNotNull() & ~ends_like_object(text), bad).otherwise(parsed)
-    else:
-        parsed = F.when(ends_like_object(text), parsed)
+        bad = F.raise_error(F.concat(F.lit("[MALFORMED_LINE] malformed bronze line: "), F.substring(text, 1, 200))).cast("boolean")
+        lines = lines.where(F.when(text.isNotNull() & ~well_formed_object(text), bad).otherwise(F.lit(True)))
     rest = [c for c in lines.columns if c != line_col]
     return lines.select(*[parsed[f.name].alias(f.name) for f in schema.fields], *rest)
 
