@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import batch, map_batches, staged, utf8
@@ -55,6 +55,11 @@ def _set_builder(size: int):
     return build
 
 
+def _sizes_allow(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough: the smaller one may lie in the larger one."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(u, v)`` whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
@@ -86,7 +91,8 @@ def near_duplicates(
     compared with the bucket's smallest id only (a star, not all pairs).
     Where that leaves several components in a bucket, the members outside
     the star's component are compared with the others too, so no link
-    between components is missed.  All links are confirmed on full sets.
+    between components is missed.  Pairs whose set sizes alone rule a link out
+    are not compared.  All links are confirmed on full sets.
 
     Null or word-less texts have no shingles and link with nothing.  A null
     id is its own component.  Rows that repeat an id should have equal texts.
@@ -104,11 +110,12 @@ def near_duplicates(
     classes = members.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     firsts = classes.where("class_id is not null").select(F.col("class_id").alias("doc_id"))
     in_bucket = (
-        sketches.select("doc_id", "buckets")
+        sketches.select("doc_id", "n_shingles", "buckets")
         .join(firsts, "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("u"), F.explode("buckets").alias("bucket"))
+        .select(F.col("doc_id").alias("u"), F.col("n_shingles").alias("u_size"), F.explode("buckets").alias("bucket"))
     )
-    stars = in_bucket.groupBy("bucket").agg(F.min("u").alias("v"), F.count("*").alias("n")).where("n > 1")
+    star = F.min("u").alias("v"), F.min_by("u_size", "u").alias("v_size")
+    stars = in_bucket.groupBy("bucket").agg(*star, F.count("*").alias("n")).where("n > 1")
     shared = staged(in_bucket.join(stars, "bucket"), "near-buckets")
 
     # Only documents that share a bucket need their full sets. Their ids are many, so both sides are shuffled.
@@ -116,23 +123,22 @@ def near_duplicates(
     sharing = texts.join(wanted, "doc_id", "left_semi")
     sets = staged(map_batches(sharing, _set_builder(shingle_words), "doc_id long, shingles array<long>"), "near-sets")
 
-    tried = shared.where("u != v").select("u", "v").distinct()
+    tried = shared.where((F.col("u") != F.col("v")) & _sizes_allow("u_size", "v_size", percent)).select("u", "v").distinct()
     links = staged(_confirmed(tried, sets, percent), "near-links")
     found = components(links)
 
     # What the stars can't tell: pairs of a bucket that lie in different components, neither being its star.
     known = F.coalesce("component", "u")
-    placed = shared.where("n > 2").join(found, F.col("u") == F.col("node"), "left").select("bucket", "u", "v", known.alias("c"))
+    placed = shared.where("n > 2").join(found, F.col("u") == F.col("node"), "left").select("bucket", "u", "u_size", "v", known.alias("c"))
     split = placed.groupBy("bucket").agg(F.min("c").alias("least"), F.max("c").alias("most"), F.max(F.when(F.col("u") == F.col("v"), F.col("c"))).alias("star_c"))
     placed = staged(placed.join(split.where("least < most").select("bucket", "star_c"), "bucket"), "near-split")
-    outside = placed.where("c != star_c").select("bucket", "u", "c")
-    others = placed.where("u != v").select("bucket", F.col("u").alias("v"), F.col("c").alias("d"))
-    rest = (
-        outside.join(others, "bucket")
-        .where("c != d")
-        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .distinct()
+    outside = placed.where("c != star_c").select("bucket", "u", "u_size", "c", "star_c")
+    others = placed.where("u != v").select(
+        F.col("bucket").alias("same"), F.col("u").alias("v"), F.col("u_size").alias("v_size"), F.col("c").alias("d")
     )
+    once = (F.col("d") == F.col("star_c")) | (F.col("u") > F.col("v"))
+    untried = (F.col("bucket") == F.col("same")) & (F.col("c") != F.col("d")) & once & _sizes_allow("u_size", "v_size", percent)
+    rest = outside.join(others, untried).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     more = staged(_confirmed(rest, sets, percent), "near-more-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
