@@ -92,11 +92,17 @@ def test_bronze_ingest_flattens_every_successful_answer(spark, small):
     assert counted["failed_requests"] == failed
 
 
-def test_restart_writes_every_record_once_or_twice(spark, small):
-    copies = fetching.bronze_restart_after_stop(spark, small)
-    values = Counter(r["copies"] for r in copies.collect())
-    assert set(values) <= {1, 2} and values[2] > 0
-    assert copies.count() == fetching.explode_json_array(spark, small).count()
+def test_restart_adds_to_what_the_stopped_run_wrote(spark, small):
+    rows = fetching.bronze_restart_after_stop(spark, small).collect()
+    values = {(r["request_no"], r["pos"]): r["record"] for r in fetching.explode_json_array(spark, small).collect()}
+    assert {(r["request_no"], r["pos"]) for r in rows} == set(values) and len(rows) == len(values)
+    contents = {key: json.dumps(json.loads(text), sort_keys=True) for key, text in values.items()}
+    alike = Counter(contents.values())
+    for r in rows:
+        assert r["alike"] == alike[contents[r["request_no"], r["pos"]]]
+        assert r["copies"] == r["before_restart"] + r["alike"]
+        assert 0 <= r["before_restart"] <= r["alike"]
+    assert any(r["before_restart"] > 0 for r in rows) and any(r["before_restart"] < r["alike"] for r in rows)
 
 
 def test_silver_laws_and_reconciliation(spark, small):

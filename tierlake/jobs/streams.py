@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.jobs.tables import fetch_requests
 from tierlake.plans.bronze import BRONZE_RECORD_COLUMNS
 from tierlake.plans.lake import LakeLayout
 from tierlake.plans.spec import BREWERIES
 from tierlake.sources.parquet import parquet_scan_or_empty
-from tierlake.streaming.bronze_stream import run_bronze_ingest_stream, stream_records
+from tierlake.streaming.bronze_stream import run_bronze_ingest_stream, stream_failures, stream_records
 from tierlake.streaming.gold_stream import start_gold_stream
 from tierlake.streaming.silver_stream import read_stream_silver, start_silver_stream
 from tierlake.workspace import new_run_dir
@@ -37,9 +38,16 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze records appended by the streaming ingest of the recorded answers."""
+    """Bronze records appended by the streaming ingest of the recorded answers.
+
+    Answers to calls that were not planned are ignored.  Failed calls, and
+    planned calls without a deciding answer, go to ``failed_calls`` beside bronze.
+    """
     root = new_run_dir(spark, "bronze-stream")
-    paths = run_bronze_ingest_stream(spark, table_stream(spark, tables_dir, "api_responses"), root)
+    planned = fetch_requests(spark, tables_dir).select("request_no").distinct()
+    answers = table_stream(spark, tables_dir, "api_responses").join(planned, "request_no", "left_semi")
+    paths = run_bronze_ingest_stream(spark, answers, root)
+    stream_failures(spark, paths, planned).write.parquet(f"{root}/failed_calls")
     return stream_records(spark, paths).select(*BRONZE_RECORD_COLUMNS)
 
 

@@ -127,18 +127,19 @@ def null_empty_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def distinct_keys_by_group(
-    df: DataFrame, group_col: str, key: str, *, approximate: bool = False, rsd: float = 0.01
+    df: DataFrame, group_col: str, key: str, *, approximate: bool = False, log_buckets: int = 14
 ) -> DataFrame:
     """Per normalised ``group_col``: distinct usable keys and row count.
 
     The group value is title-cased with ``""`` as null.  With ``approximate``
-    the distinct count is a HyperLogLog++ sketch (fixed memory per group,
-    merged map-side); ``rsd`` is its relative standard deviation.
+    the distinct count comes from a HyperLogLog sketch per group, merged
+    map-side: small for small groups, and at most ``2 ** log_buckets``
+    buckets (14 gives a standard deviation of about 0.8 %).
     """
     group = empty_as_null(title_case(group_col)).alias(group_col)
     counted = F.when(_usable_key(key), F.col(key))
     if approximate:
-        estimate = F.approx_count_distinct(counted, rsd).cast("double").alias("breweries_estimate")
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(counted, F.lit(log_buckets))).cast("double").alias("breweries_estimate")
         return df.groupBy(group).agg(estimate, F.count(F.lit(1)).alias("fetches"))
     per_key = df.groupBy(group, counted.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.groupBy(group_col).agg(

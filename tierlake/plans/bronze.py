@@ -79,9 +79,7 @@ def append_records(
     )
     obs = Observation(f"records-{uuid.uuid4().hex}")
     jsonl_partitioned_append(
-        dated.select("value", "year", "month", "day").observe(obs, F.count(F.lit(1)).alias("records")),
-        f"{lake_root.rstrip('/')}/bronze",
-        ("year", "month", "day"),
+        dated, f"{lake_root.rstrip('/')}/bronze", ("year", "month", "day"), written=obs
     )
     return int(obs.get["records"])
 
@@ -110,11 +108,7 @@ def bronze_pipeline(
     staged = stage_fetch_results(spark, fetched, f"{root}/_runs/{run_id}/responses", fetch_obs)
     records = dated_records(staged, start_year, end_year, seed)
     write_obs = Observation(f"bronze-{run_id}")
-    jsonl_partitioned_append(
-        records.observe(write_obs, F.count(F.lit(1)).alias("records")),
-        f"{root}/bronze",
-        ("year", "month", "day"),
-    )
+    jsonl_partitioned_append(records, f"{root}/bronze", ("year", "month", "day"), written=write_obs)
     return BronzeRun(
         records=records,
         failures=staged.where(F.col("error").isNotNull()),

@@ -88,16 +88,18 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def bronze_line_stream(spark: SparkSession, bronze_path: str) -> DataFrame:
+def bronze_line_stream(spark: SparkSession, bronze_path: str, files_per_batch: int = 1000) -> DataFrame:
     """New bronze lines as a stream of text rows named ``line`` (day folders globbed).
 
     For a bronze folder appended by batch runs.  A bronze folder written by
     the streaming ingest is a file-sink output: read its root as a stream
-    instead, which follows the sink's commit log.
+    instead, which follows the sink's commit log.  ``files_per_batch`` bounds
+    a micro-batch, the first one over a full bronze folder included.
     """
     return (
         spark.readStream.schema("value string")
         .option("lineSep", "\n")
+        .option("maxFilesPerTrigger", files_per_batch)
         .text(f"{bronze_path.rstrip('/')}/year=*/month=*/day=*")
         .withColumnRenamed("value", "line")
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,20 +22,26 @@ LINE_SEP = "\n"
 
 
 def jsonl_partitioned_append(
-    df: DataFrame, path: str, partition_cols: Sequence[str], line_col: str = "value"
+    df: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    line_col: str = "value",
+    written: Observation | None = None,
 ) -> None:
     """Append ``line_col`` as UTF-8 text lines under ``path``, one folder per label tuple.
 
     Earlier files are kept: a rerun adds its lines again.  Rows are rebalanced
     on the folder labels so each folder gets few files; a folder holding a
     large share of the rows is split over several tasks rather than one.  A
-    failed write raises.
+    failed write raises.  ``written`` gets the number of lines as ``records``,
+    counted by the writing tasks.
     """
     cols = list(partition_cols)
+    lines = df.select(F.col(line_col).alias("value"), *cols).hint("rebalance", *cols)
+    if written is not None:
+        lines = lines.observe(written, F.count(F.lit(1)).alias("records"))
     (
-        df.select(F.col(line_col).alias("value"), *cols)
-        .hint("rebalance", *cols)
-        .write.mode("append")
+        lines.write.mode("append")
         .option("lineSep", LINE_SEP)
         .partitionBy(*cols)
         .text(path)

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tierlake.operators.fetch import attempt_outcome
 from tierlake.plans.bronze import dated_records
 from tierlake.sources import retry_policy as policy
-from tierlake.sources.http import RESULT_SCHEMA, RESULT_STRUCT, is_json_array
+from tierlake.sources.http import RESULT_SCHEMA, RESULT_STRUCT
 from tierlake.sources.parquet import parquet_scan_or_empty
 from tierlake.workspace import ship_to_executors
 
@@ -52,8 +53,7 @@ def _decide(
     rows = rows[(rows["attempt"] > last) & (rows["attempt"] <= policy.MAX_ATTEMPTS)].sort_values("attempt")
     for r in rows.itertuples(index=False):
         status = None if pd.isna(r.status) else int(r.status)
-        body = None if r.body is None or (isinstance(r.body, float) and pd.isna(r.body)) else r.body
-        outcome = policy.classify(status, status == 200 and is_json_array(body))
+        outcome = r.outcome
         last = int(r.attempt)
         final = outcome != policy.RETRY or last == policy.MAX_ATTEMPTS
         if not final:
@@ -68,7 +68,7 @@ def _decide(
                 "request_no": [int(request_no)],
                 "status": pd.array([status], dtype="Int32"),
                 "attempts": pd.array([last], dtype="int32"),
-                "body": [body if outcome == policy.SUCCESS else None],
+                "body": [r.body if outcome == policy.SUCCESS else None],
                 "error": [error],
             }
         )
@@ -79,7 +79,9 @@ def _decide(
 def decided_calls(attempts: DataFrame) -> DataFrame:
     """Streaming result rows of decided calls, emitted once per call."""
     ship_to_executors(attempts.sparkSession)
-    cols = attempts.select("request_no", "attempt", "status", "retry_after", "body", "error")
+    outcome = attempt_outcome(F.col("status"), F.col("body"))
+    body = F.when(outcome == policy.SUCCESS, F.col("body"))
+    cols = attempts.select("request_no", "attempt", "status", "error", outcome.alias("outcome"), body.alias("body"))
     return cols.groupBy("request_no").applyInPandasWithState(
         _decide, RESULT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
