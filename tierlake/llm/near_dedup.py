@@ -74,6 +74,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _sharing_rare_shingles(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(u, v)`` of different components that can still be similar enough, from ``placed(u, c, star_c)``.
+
+    With all sets in one order, rarest shingle first, the first shingle that two
+    similar sets share must come early in both: enough has to follow it.  Texts
+    of one template differ in their rare shingles, so they hardly ever meet here.
+    """
+    nodes = placed.groupBy("u").agg(F.min("c").alias("c"), F.max(F.col("c") != F.col("star_c")).alias("outside"))
+    grams = sets.join(nodes, F.col("doc_id") == F.col("u")).select("u", "c", "outside", F.explode("shingles").alias("gram"))
+    frequency = grams.groupBy("gram").agg(F.count("*").alias("n"))
+    ordered = grams.join(frequency, "gram").groupBy("u", "c", "outside").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("set"))
+    early = ordered.select("u", "c", "outside", F.size("set").cast("long").alias("size"), F.posexplode("set").alias("at", "entry"))
+    early = early.where((F.col("size") - F.col("at")) * 100 >= F.col("size") * percent)
+    early = staged(early.select("entry.gram", "u", "c", "outside", "size", "at"), "near-rare-shingles")
+
+    mixed = early.groupBy("gram").agg(F.min("c").alias("least"), F.max("c").alias("most")).where("least < most")
+    early = early.join(mixed.select("gram"), "gram", "left_semi")
+    left = early.where("outside").drop("outside")
+    right = early.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("u", "c", "outside", "size", "at")))
+    needed = (F.col("size") + F.col("other_size")) * percent
+    enough = [(F.col(f"{side}size") - F.col(f"{side}at")) * (100 + percent) >= needed for side in ("", "other_")]
+    once = ~F.col("other_outside") | (F.col("u") > F.col("other_u"))
+    met = left.join(right, "gram").where((F.col("c") != F.col("other_c")) & once & enough[0] & enough[1])
+    return met.select(F.greatest("u", "other_u").alias("u"), F.least("u", "other_u").alias("v")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -89,10 +115,9 @@ def near_duplicates(
     shingles have a Jaccard similarity of at least ``percent`` per cent.
     Equal sets collapse to one class first.  Classes that share a bucket are
     compared with the bucket's smallest id only (a star, not all pairs).
-    Where that leaves several components in a bucket, the members outside
-    the star's component are compared with the others too, so no link
-    between components is missed.  Pairs whose set sizes alone rule a link out
-    are not compared.  All links are confirmed on full sets.
+    Where that leaves several components in a bucket, its members are compared
+    across components too, so no link between components is missed.  Pairs
+    that set sizes or rare shingles rule out are not compared.  All links are confirmed on full sets.
 
     Null or word-less texts have no shingles and link with nothing.  A null
     id is its own component.  Rows that repeat an id should have equal texts.
@@ -132,13 +157,7 @@ def near_duplicates(
     placed = shared.where("n > 2").join(found, F.col("u") == F.col("node"), "left").select("bucket", "u", "u_size", "v", known.alias("c"))
     split = placed.groupBy("bucket").agg(F.min("c").alias("least"), F.max("c").alias("most"), F.max(F.when(F.col("u") == F.col("v"), F.col("c"))).alias("star_c"))
     placed = staged(placed.join(split.where("least < most").select("bucket", "star_c"), "bucket"), "near-split")
-    outside = placed.where("c != star_c").select("bucket", "u", "u_size", "c", "star_c")
-    others = placed.where("u != v").select(
-        F.col("bucket").alias("same"), F.col("u").alias("v"), F.col("u_size").alias("v_size"), F.col("c").alias("d")
-    )
-    once = (F.col("d") == F.col("star_c")) | (F.col("u") > F.col("v"))
-    untried = (F.col("bucket") == F.col("same")) & (F.col("c") != F.col("d")) & once & _sizes_allow("u_size", "v_size", percent)
-    rest = outside.join(others, untried).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    rest = _sharing_rare_shingles(placed, sets, percent)
     more = staged(_confirmed(rest, sets, percent), "near-more-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
