@@ -55,7 +55,8 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def linked_by_all_pairs(texts):
+    """Expected ``(n_shingles, component_id, kept)`` of each text, from comparing every pair."""
     sets = {}
     for n, text in texts.items():
         words = (text or "").encode().lower().split()
@@ -66,8 +67,29 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             for b in sets:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
+    return {n: (len(sets[n]), g, g == n) for n, g in group.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
     out = near_duplicates(docs, shingle_words=2).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == {n: (len(sets[n]), g, g == n) for n, g in group.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == linked_by_all_pairs(texts)
+
+
+def test_links_within_a_template_family_are_found(spark):
+    """Made-up letters of one template: too far from its first text, but near each other in small groups."""
+    template = [f"w{n}" for n in range(200)]
+    texts = {0: " ".join(template)}
+    for n in range(1, 41):
+        words, group = list(template), n % 8
+        for k in range(9):
+            words[4 + 20 * k + group] = f"group{group}-{k}"
+        for at in random.Random(n).sample(range(15, 200, 20), 5):
+            words[at] = f"own{n}-{at}"
+        texts[n] = " ".join(words)
+    expected = linked_by_all_pairs(texts)
+    assert 1 < sum(kept for _, _, kept in expected.values()) < len(texts)
+    out = near_duplicates(spark.createDataFrame([(n, t, "x", n) for n, t in texts.items()], DOCS), shingle_words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == expected
 
 
 def test_later_copies_of_passages_go(spark):
