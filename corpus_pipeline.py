@@ -30,7 +30,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that earlier documents have, and documents that consist of such passages."""
     found = remove_repeated_lines(docs)
-    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
+    emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"[^\s]")
     found = found.where(~emptied)
     if "n_chars" in docs.columns:
         changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))

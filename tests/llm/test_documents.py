@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import new_lines
 from tierlake.llm.class_language_model import score_text
 from tierlake.llm.decontamination import find_benchmark_passages
 from tierlake.llm.line_dedup import remove_repeated_lines
@@ -102,6 +103,12 @@ def test_later_copies_of_passages_go(spark):
     assert out.columns == ["doc_id", "text", "doc", "bucket", "removed_lines"]
 
 
+def test_repeated_documents_with_blank_lines_are_dropped(spark):
+    text = "\n\n".join(invented(n, 20) for n in range(3))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, " \n\n")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in new_lines(spark, docs, "").collect()} == {1: text, 3: " \n\n"}
+
+
 def test_tokens_are_those_of_the_vocabulary():
     pick = random.Random(1)
     texts = ["", " ", " a  b ", "a <|endoftext|> b", "\0 a"]
