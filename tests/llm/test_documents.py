@@ -155,6 +155,12 @@ def test_personal_data_spans():
     assert find_spans("9" * 200_000) == find_spans("a" * 200_000 + "@") == []
 
 
+def test_secrets_need_no_digit():
+    # Made up for this test.
+    text = "password: correct-horse-battery"
+    assert [(kind, a, b) for kind, a, b, _ in find_spans(text)] == [("secret", 0, len(text))]
+
+
 def test_fingerprints_compare_neighbours(docs, texts):
     out = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     assert set(out) == set(texts)

@@ -22,7 +22,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
-_WORTH_A_LOOK = re.compile(r"[0-9@]")
+# Only secrets can do without these.
+_DIGIT_OR_AT = re.compile(r"[0-9@]")
 
 # Pattern, words that speak for the kind nearby, score without them; a span needs 0.5.
 _SCORED = {
@@ -73,12 +74,12 @@ def _checked(kind: str, found: str) -> bool:
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of the personal data in a text, by kind, then position."""
-    if not _WORTH_A_LOOK.search(text):
-        return []
-    spans = [("email", a, b, 1.0) for a, b in _emails(text)]
-    for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
-        spans += [(kind, m.start(), m.end(), 1.0) for m in pattern.finditer(text) if _checked(kind, m[0])]
-    for kind, (pattern, hints, score) in _SCORED.items():
+    spans, scored = [], {"secret": _SCORED["secret"]}
+    if _DIGIT_OR_AT.search(text):
+        spans, scored = [("email", a, b, 1.0) for a, b in _emails(text)], _SCORED
+        for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
+            spans += [(kind, m.start(), m.end(), 1.0) for m in pattern.finditer(text) if _checked(kind, m[0])]
+    for kind, (pattern, hints, score) in scored.items():
         for m in pattern.finditer(text):
             near = text[max(0, m.start() - _NEARBY) : m.end() + _NEARBY].lower()
             total = min(1.0, score + _NEARBY_GAIN * any(hint in near for hint in hints))
