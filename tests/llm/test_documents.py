@@ -161,6 +161,11 @@ def test_secrets_need_no_digit():
     assert [(kind, a, b) for kind, a, b, _ in find_spans(text)] == [("secret", 0, len(text))]
 
 
+def test_long_secrets_are_found_whole():
+    text = "token=" + "aB3." * 300  # made up for this test
+    assert [(kind, a, b) for kind, a, b, _ in find_spans(text)] == [("secret", 0, len(text))]
+
+
 def test_fingerprints_compare_neighbours(docs, texts):
     out = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     assert set(out) == set(texts)

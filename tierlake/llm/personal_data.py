@@ -30,7 +30,7 @@ _SCORED = {
     "iban": (re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), ("iban", "account", "konto", "bank"), 0.8),
     "local_phone": (re.compile(r"(?<![0-9+])\(?\b[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"), ("phone", "tel", "call", "fax", "mobile"), 0.3),
     "national_id": (re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), ("ssn", "social security", "tax id"), 0.5),
-    "secret": (re.compile(r"\bAKIA[A-Z0-9]{16}\b|\b(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}\"?[^\s\"]{8,200}"), ("key", "login", "token", "password"), 0.6),
+    "secret": (re.compile(r"\bAKIA[A-Z0-9]{16}\b|\b(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}\"?[^\s\"]{8,}"), ("key", "login", "token", "password"), 0.6),
 }
 _NEARBY, _NEARBY_GAIN, _ENOUGH = 40, 0.3, 0.5
 
