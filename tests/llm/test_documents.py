@@ -109,6 +109,13 @@ def test_repeated_documents_with_blank_lines_are_dropped(spark):
     assert {r.doc_id: r.text for r in new_lines(spark, docs, "").collect()} == {1: text, 3: " \n\n"}
 
 
+def test_passages_are_measured_in_words(spark):
+    tabs, code = "a\tb\tc\td\n\t\ne\tf\tg\th", "        if x:\n            y()"
+    docs = spark.createDataFrame([(1, tabs), (2, tabs), (3, code), (4, code)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in remove_repeated_lines(docs, min_words=8).collect()}
+    assert out == {1: tabs, 2: "\t", 3: code, 4: code}
+
+
 def test_tokens_are_those_of_the_vocabulary():
     pick = random.Random(1)
     texts = ["", " ", " a  b ", "a <|endoftext|> b", "\0 a"]

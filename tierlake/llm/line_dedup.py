@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.common import map_batches, staged
 
+# A word ends at ASCII white space.
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 def _suffix_ranks(lines: DataFrame, longest: int) -> tuple[DataFrame, int]:
     """Rank suffixes of line sequences by their first 1, 2, 4, ... lines (prefix doubling).
@@ -47,13 +50,13 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int)
     """
     numbered = F.filter(
         F.transform(F.split(F.col(text_col), "\n"), lambda x, n: F.struct(n.alias("n"), x.alias("line"))),
-        lambda x: F.trim(x["line"]) != "",
+        lambda x: x["line"].rlike(_WORD),
     )
     lines = staged(
         docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc"), F.posexplode(numbered).alias("i", "x"))
         .select(
             "doc_id", "doc", "i", "x.n", F.xxhash64("x.line").alias("r0"),
-            (F.length("x.line") - F.length(F.replace("x.line", F.lit(" "))) + 1).alias("words"),
+            F.regexp_count("x.line", F.lit(_WORD)).alias("words"),
         ),
         "lines",
     )
