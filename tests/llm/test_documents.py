@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import new_lines
+from tierlake.llm import class_language_model
 from tierlake.llm.class_language_model import score_text
 from tierlake.llm.decontamination import find_benchmark_passages
 from tierlake.llm.line_dedup import remove_repeated_lines
@@ -201,3 +202,12 @@ def test_language_model_counts_and_gains(spark):
     assert len(out) == 102 and out[0].train_tokens == 80 * 101
     assert (out[100].n_tokens, out[100].n_known, out[101].n_tokens, out[101].n_known) == (1, 1, 3, 1)
     assert all(out[n].score > out[n].base_score for n in range(80, 100))
+
+
+def test_word_classes_rest_on_the_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(class_language_model, "CORE_WORDS", 6)
+    pick = random.Random(6)
+    rows = [(n, " ".join(str(int(pick.paretovariate(0.7)) % 40) for _ in range(30)), n % 5 == 0) for n in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    one, many = ({r.doc_id: r.score for r in score_text(docs.repartition(n), "held_out", classes=4).collect()} for n in (1, 7))
+    assert one == pytest.approx(many)

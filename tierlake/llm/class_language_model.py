@@ -13,8 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import batch, map_batches, staged, utf8
@@ -23,8 +24,14 @@ from tierlake.llm.minhash import hashed, words
 CLASSES = 32
 # Words that exchange clustering starts with: the most frequent ones.
 CORE_WORDS = 1000
+# Exchange over all words ends when a smaller share of them moves, or after so many rounds.
+FEW_MOVES, ROUNDS = 0.01, 10
+# Words with no more occurrences tell their neighbours only that they are rare.
+RARE = 1
 # Text of one block, whose vocabulary a task holds.
 _BLOCK_TOKENS = 4_000_000
+# Words are dealt by ranges of their hashes: one for so much text, but at least so many.
+_RANGE_TOKENS, _LEAST_RANGES = 1_000_000, 24
 #: Stands for the end of a text among word hashes; also before its first word.
 _END = np.uint64(0)
 # A word takes part in the search for core words if it makes up this share of a block.
@@ -120,86 +127,196 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 10) -> np.nd
     return own
 
 
-_BLOCKS = pa.schema(
-    [("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("tokens", pa.binary())]
-    + [("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("classes", pa.list_(pa.int32())), ("gains", pa.list_(pa.float32()))]
-)
-_BLOCKS_SQL = (
-    "block long, doc_id long, held_out boolean, tokens binary, "
-    "words array<long>, counts array<long>, classes array<int>, gains array<float>"
+_BLOCKS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("tokens", pa.binary())])
+# Words of one block and range of hashes, with what the block's text says of them.
+_SEEN = pa.schema(
+    [("range", pa.int64()), ("block", pa.int64()), ("words", pa.binary()), ("own", pa.binary())]
+    + [("lengths", pa.binary()), ("slots", pa.binary()), ("times", pa.binary())]
 )
+_SEEN_SQL = "range long, block long, words binary, own binary, lengths binary, slots binary, times binary"
+# The same words with their class and their count in the whole text.
+_CLASSED = pa.schema(
+    [("block", pa.int64()), ("range", pa.int64()), ("words", pa.binary()), ("own", pa.binary()), ("counts", pa.binary())]
+    + [("sums", pa.list_(pa.int64()))]
+)
+_CLASSED_SQL = "block long, range long, words binary, own binary, counts binary, sums array<long>"
 
 
-def _blocks(core: np.ndarray, core_class: np.ndarray, affinity: np.ndarray):
-    """Cut the text into blocks: documents as numbers of the block's words, and those words.
-
-    For each word the block proposes the class whose neighbours are most like
-    the word's own, and says how much better it is than the next one.
-    """
-    classes = affinity.shape[1]
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the text into blocks: documents as numbers of the block's words, and a row with those words."""
 
     def close(block: int, docs: list[tuple]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([d[2] for d in docs])
-        vocabulary, ids = np.unique(tokens, return_inverse=True)
-        learns = np.repeat([not d[1] for d in docs], [len(d[2]) for d in docs])
-        counts = np.bincount(ids[learns], minlength=len(vocabulary))
-        context = np.append(core_class, classes)[_numbered(vocabulary, core)][ids]
-        before, after = np.append(classes, context[:-1]), np.append(context[1:], classes)
-        chosen, gains = np.empty(len(vocabulary), np.int32), np.empty(len(vocabulary), np.float32)
-        order = np.argsort(ids[learns], kind="stable")
-        sorted_ids, before, after = ids[learns][order], before[learns][order], after[learns][order]
-        for low in range(0, len(vocabulary), 50_000):
-            high = min(low + 50_000, len(vocabulary))
-            part = slice(*np.searchsorted(sorted_ids, [low, high]))
-            row = (sorted_ids[part] - low) * 2 * (classes + 1)
-            cells = 2 * (classes + 1) * (high - low)
-            seen = np.bincount(row + before[part], minlength=cells) + np.bincount(row + classes + 1 + after[part], minlength=cells)
-            score = seen.reshape(high - low, -1).astype(np.float32) @ affinity
-            best = np.partition(score, -2, axis=1)[:, -2:] if classes > 1 else np.hstack([score - 1, score])
-            chosen[low:high], gains[low:high] = score.argmax(axis=1), best[:, 1] - best[:, 0]
-        yield batch(_BLOCKS, [block], [None], [None], [None], *([x] for x in (vocabulary.view(np.int64), counts, chosen, gains)))
+        vocabulary, ids = np.unique(np.concatenate([d[2] for d in docs]), return_inverse=True)
+        yield batch(_BLOCKS, [block], [None], [None], [vocabulary.tobytes()])
         ids, at = ids.astype("<u4"), 0
         for n in range(0, len(docs), 1000):
             part, rows = docs[n : n + 1000], []
             for _, _, found in part:
                 rows.append(ids[at : at + len(found)].tobytes())
                 at += len(found)
-            nothing = [pa.nulls(len(part), f.type) for f in list(_BLOCKS)[4:]]
-            yield batch(_BLOCKS, [block] * len(part), [d[0] for d in part], [d[1] for d in part], rows, *nothing)
+            yield batch(_BLOCKS, [block] * len(part), [d[0] for d in part], [d[1] for d in part], rows)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, docs, held = TaskContext.get().partitionId() << 32, [], 0
-        for b in batches:
-            for doc_id, held_out, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2), strict=True):
-                docs.append((doc_id, bool(held_out), _tokens(text.as_py())))
-                held += len(docs[-1][2])
-                if held >= _BLOCK_TOKENS:
-                    yield from close(block, docs)
-                    block, docs, held = block + 1, [], 0
-        if docs:
-            yield from close(block, docs)
+    block, docs, held = TaskContext.get().partitionId() << 32, [], 0
+    for b in batches:
+        for doc_id, held_out, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2), strict=True):
+            docs.append((doc_id, bool(held_out), _tokens(text.as_py())))
+            held += len(docs[-1][2])
+            if held >= _BLOCK_TOKENS:
+                yield from close(block, docs)
+                block, docs, held = block + 1, [], 0
+    if docs:
+        yield from close(block, docs)
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _neighbours(block: int, words: np.ndarray, own: np.ndarray, shown: np.ndarray, ids: np.ndarray, classes: int, ranges: int) -> pa.Table:
+    """How often each class stands before and after each word of a block, by range of word hashes.
+
+    ``own`` has the class of each word, ``shown`` the one its neighbours see.
+    ``ids`` are the training texts one after another.  What follows the last
+    one is the first, so all counts add up to the same however text is dealt.
+    """
+    width, context = 2 * (classes + 1), shown[ids].astype(np.int64)
+    row = ids.astype(np.int64) * width
+    cells = np.concatenate([row + np.roll(context, 1), row + classes + 1 + np.roll(context, -1)])
+    found, times = np.unique(cells, return_counts=True)
+    row, slots = np.divmod(found, width)
+    lengths = np.bincount(row, minlength=len(words))
+    starts = np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
+    cuts = np.append(np.searchsorted(words, starts), len(words))
+    ends = np.append(0, np.cumsum(lengths))[cuts]
+    rows = [
+        (n, block, words[a:b].tobytes(), own[a:b].tobytes(), lengths[a:b].astype("<u2").tobytes(),
+         slots[ends[n] : ends[n + 1]].astype("<u2").tobytes(), times[ends[n] : ends[n + 1]].astype("<u4").tobytes())
+        for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
+    ]
+    return pa.Table.from_batches([batch(_SEEN, *zip(*rows, strict=True))])
+
+
+def _first_neighbours(core: np.ndarray, core_class: np.ndarray, classes: int, ranges: int):
+    """Neighbours by the classes of core words; other words have no class yet."""
+
+    def count(docs: pa.Table) -> pa.Table:
+        is_words = docs["held_out"].is_null()
+        words = _joined(docs.filter(is_words)["tokens"], "<u8")
+        own = np.append(core_class, classes)[_numbered(words, core)].astype("<u2")
+        ids = _joined(docs.filter(pc.equal(docs["held_out"], False))["tokens"], "<u4")
+        return _neighbours(docs["block"][0].as_py(), words, own, own, ids, classes, ranges)
+
+    return count
+
+
+def _next_neighbours(classes: int, ranges: int):
+    """Neighbours by the classes that words have now.
 
-    return cut
+    The class of a rare word comes from the very neighbours that would see it,
+    so they see a word without class: else chance sequences confirm themselves.
+    """
+
+    def count(docs: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("range")
+        words, own = _joined(known["words"], "<u8"), _joined(known["own"], "<u2")
+        shown = np.where(_joined(known["counts"], "<i8") > RARE, own, classes)
+        return _neighbours(known["block"][0].as_py(), words, own, shown, _joined(docs["tokens"], "<u4"), classes, ranges)
+
+    return count
 
 
-def _measure(classes: int, spare: int, total: float):
-    """Each document's sums over its words, and how often each class follows each other."""
+def _chooser(affinity: np.ndarray, prior: np.ndarray):
+    """Move each word to the class whose neighbours are most like its own in the whole text.
+
+    ``prior`` decides where there is little evidence, as for words seen once.
+    The first row of a range also has ``sums``: words moved, then words and
+    tokens of each class, then how often each class stands around each class.
+    """
+    width, classes = affinity.shape
+
+    def choose(seen: pa.Table) -> pa.Table:
+        words, at = np.unique(_joined(seen["words"], "<u8"), return_inverse=True)
+        old = np.empty(len(words), np.int64)
+        old[at] = _joined(seen["own"], "<u2")
+        row = np.repeat(at, _joined(seen["lengths"], "<u2"))
+        slots, times = _joined(seen["slots"], "<u2"), _joined(seen["times"], "<u4")
+        new, counts, around = np.empty(len(words), np.int64), np.empty(len(words), np.int64), np.zeros((width, classes))
+        for low in range(0, len(words), 50_000):
+            high = min(low + 50_000, len(words))
+            part = slice(None) if len(words) <= 50_000 else (row >= low) & (row < high)
+            cells = np.bincount((row[part] - low) * width + slots[part], times[part], (high - low) * width).reshape(-1, width)
+            counts[low:high] = cells[:, : width // 2].sum(axis=1)
+            new[low:high] = (cells @ affinity + prior).argmax(axis=1)
+            order = np.argsort(new[low:high], kind="stable")
+            present, first = np.unique(new[low:high][order], return_index=True)
+            around[:, present] += np.add.reduceat(cells[order], first, axis=0).T
+        learnt = counts > 0
+        moved = int((new != old)[learnt].sum())
+        types, tokens = np.bincount(new[learnt], minlength=classes), np.bincount(new, counts, classes)
+        sums = np.concatenate([[moved], types, tokens, around.ravel()]).astype(np.int64)
+        rows, low = [], 0
+        for block, n, own_words in zip(seen["block"].to_pylist(), seen["range"].to_pylist(), seen["words"].to_pylist(), strict=True):
+            here = at[low : low + len(own_words) // 8]
+            low += len(here)
+            rows.append((block, n, own_words, new[here].astype("<u2").tobytes(), counts[here].astype("<i8").tobytes(), None if rows else sums))
+        return pa.Table.from_batches([batch(_CLASSED, *zip(*rows, strict=True))])
+
+    return choose
+
+
+def _affinity(around: np.ndarray) -> np.ndarray:
+    """How well each class goes with each class before, and after, a word."""
+    return np.vstack([np.log((x + 0.1) / (x + 0.1).sum(axis=0)) for x in np.split(around, 2)])
+
+
+def _exchange_all(blocks: DataFrame, core: np.ndarray, core_class: np.ndarray, around: np.ndarray, ranges: int):
+    """Exchange rounds over all words of the text, until few of them move.
+
+    Each round adds up the classes around every word over all blocks before
+    the word chooses.  Returns the classed words of each block, how many words
+    and tokens each class has, and how often each class follows each other.
+    """
+    classes = around.shape[1]
+    types = np.bincount(core_class, minlength=classes)
+    learnt = blocks.where("not held_out").select("block", "tokens")
+    seen = blocks.where("held_out is null or not held_out").groupBy("block")
+    seen = seen.applyInArrow(_first_neighbours(core, core_class, classes, ranges), _SEEN_SQL)
+    for _ in range(ROUNDS):
+        choose = _chooser(_affinity(around), np.log(types + 0.5))
+        known = staged(seen.groupBy("range").applyInArrow(choose, _CLASSED_SQL), "text-classes")
+        sums = np.zeros(1 + 2 * classes + around.size)
+        for r in known.select(F.posexplode("sums").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
+            sums[r["at"]] = r.n
+        types, tokens, around = sums[1 : classes + 1], sums[classes + 1 : 2 * classes + 1], sums[2 * classes + 1 :].reshape(around.shape)
+        if sums[0] <= FEW_MOVES * types.sum():
+            break
+        words = known.drop("sums")
+        seen = learnt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_next_neighbours(classes, ranges), _SEEN_SQL)
+    return known.drop("sums"), types, tokens, around[:classes]
+
+
+def _measure(classes: int, unseen_after: list[int], total: float):
+    """Each document's sums over its words, and how often each class follows each other.
+
+    A word without a count takes the class ``unseen_after`` has for the class before it.
+    """
     schema = pa.schema(
         [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
         + [("base_score", pa.float64()), ("words_score", pa.float64()), ("steps", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))]
     )
 
     def measure(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        size = (vocabulary["at"].to_numpy().max() + 1) if len(vocabulary) else 0
-        counts, own = np.zeros(size), np.full(size, spare)
-        counts[vocabulary["at"].to_numpy()] = vocabulary["n"].to_numpy()
-        own[vocabulary["at"].to_numpy()] = vocabulary["class"].to_numpy()
+        vocabulary = vocabulary.sort_by("range")
+        counts = _joined(vocabulary["counts"], "<i8")
+        own = np.where(counts > 0, _joined(vocabulary["own"], "<u2").astype(np.int64), -1)
+        # The end token is the smallest hash; without training text it has no class either.
+        end = max(int(own[0]), 0) if len(own) else 0
         logs, rows = np.log10(counts + 0.5), []
-        end = None
         for doc_id, held_out, tokens in zip(docs["doc_id"].to_pylist(), docs["held_out"].to_pylist(), docs["tokens"], strict=True):
             ids = np.frombuffer(tokens.as_py(), "<u4")
-            end = own[ids[-1]]
             found = own[ids]
+            for at in np.flatnonzero(found < 0).tolist():
+                found[at] = unseen_after[found[at - 1] if at else end]
             steps, times = np.unique(np.append(end, found[:-1]) * classes + found, return_counts=True)
             score = float(logs[ids].sum())
             rows.append((doc_id, held_out, len(ids), int((counts[ids] > 0).sum()), score - len(ids) * total, score, steps, times))
@@ -214,9 +331,9 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``.  Words are lower-cased (A-Z) and split at ASCII white space; each
     text ends with an end token.  ``base_score`` is the log10 probability by
-    smoothed word counts, ``score`` that of the class model.  The most
-    frequent words are clustered by exchange; every other word joins the class
-    whose neighbours are most like its own, as the blocks of text propose.
+    smoothed word counts, ``score`` that of the class model.  Exchange
+    clustering starts with the most frequent words and goes on over all words,
+    each with its neighbours in the whole training text.
 
     A null or empty text is the end token alone.  A null ``held_out`` counts
     as false.  Without training text all words are unseen.  Repeated rows are
@@ -234,43 +351,24 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
     for r in map_batches(learnt, _core_pairs(core), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
         pairs[divmod(r.pair, size)] = r.n
     core_class = exchange_classes(pairs, classes)
-    # How well each class goes with what stands before and after a word.
-    member = np.eye(classes)[core_class]
-    around = np.vstack([np.eye(classes)[core_class[:-1]].T @ pairs[:-1] @ member, (pairs[-1] @ member)[None]])
-    behind = np.vstack([np.eye(classes)[core_class[:-1]].T @ pairs[:, :-1].T @ member, (pairs[:, -1] @ member)[None]])
-    affinity = np.vstack([np.log((x + 0.1) / (x + 0.1).sum(axis=0)) for x in (around, behind)]).astype(np.float32)
-
-    blocks = staged(map_batches(texts, _blocks(core, core_class[:-1], affinity), _BLOCKS_SQL), "text-blocks")
-    entries = blocks.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "counts", "classes", "gains")).alias("at", "x"))
-    # A word has at most one row for each block, so none gathers many.
-    everywhere = Window.partitionBy("word")
-    known = staged(
-        entries.select("block", "at", F.col("x.words").alias("word"), F.col("x.counts").alias("own"), F.struct("x.gains", "x.classes").alias("vote"))
-        .select(
-            "block", "at", F.sum("own").over(everywhere).alias("n"), F.max("vote").over(everywhere)["classes"].alias("class"),
-            (F.row_number().over(everywhere.orderBy("block")) == 1).alias("first"), "word",
-        ),
-        "text-vocabulary",
-    )
-    # Core words keep the class that exchange clustering gave them.
-    fixed = docs.sparkSession.createDataFrame(
-        [(int(w), int(c)) for w, c in zip(core.view(np.int64), core_class, strict=False)], "word long, fixed int"
-    )
-    known = known.join(F.broadcast(fixed), "word", "left").withColumn("class", F.coalesce("fixed", "class")).drop("fixed", "word")
-    sizes = known.where("first and n > 0").groupBy("class").agg(F.count("*").alias("types"), F.sum("n").alias("n")).collect()
-    types, seen = np.zeros(classes), np.zeros(classes)
-    for r in sizes:
-        types[r["class"]], seen[r["class"]] = r.types, r.n
-    total, spare = int(seen.sum()), int(types.argmax())
+    # How often each class, or a word without one, stands before and after the core words of each class.
+    member = np.eye(classes)[core_class[:-1]]
+    context = np.eye(classes + 1)[np.append(core_class[:-1], classes)]
+    around = np.vstack([context.T @ pairs[:, :-1] @ member, context.T @ pairs[:-1].T @ member])
+
+    blocks = staged(map_batches(texts, _blocks, "block long, doc_id long, held_out boolean, tokens binary"), "text-blocks")
+    ranges = max(_LEAST_RANGES, int(pairs.sum()) // _RANGE_TOKENS)
+    known, types, seen, then = _exchange_all(blocks, core, core_class[:-1], around, ranges)
+    total = int(seen.sum())
     base = float(np.log10(total + 0.5 * (types.sum() + 1)))
+    # New words are likeliest in classes that often follow and have many words for their tokens.
+    unseen_after = ((then + 0.5) * types / np.maximum(seen, 1)).argmax(axis=1).tolist()
 
-    # Words without a count are one unseen word of the class with most words.
-    vocabulary = known.select("block", "at", "n", F.when(F.col("n") > 0, F.col("class")).otherwise(spare).alias("class"))
     measured = staged(
-        blocks.where("words is null").select("block", "doc_id", "held_out", "tokens").groupBy("block")
-        .cogroup(vocabulary.groupBy("block"))
+        blocks.where("held_out is not null").groupBy("block")
+        .cogroup(known.select("block", "range", "own", "counts").groupBy("block"))
         .applyInArrow(
-            _measure(classes, spare, base),
+            _measure(classes, unseen_after, base),
             "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double, steps array<int>, times array<int>",
         ),
         "text-measures",
@@ -280,7 +378,7 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
     for r in steps.groupBy("x.steps").agg(F.sum("x.times").alias("n")).collect():
         follows[r.steps] += r.n
     follows = follows.reshape(classes, classes)
-    emits = seen + 0.5 * (types + (np.arange(classes) == spare))
+    emits = seen + 0.5 * (types + 1)  # each class has one unseen word
     logs = np.log10(follows / follows.sum(axis=1, keepdims=True)) - np.log10(np.maximum(emits, 0.5))
     table = F.array(*(F.lit(float(x)) for x in logs.ravel()))
     by_class = F.aggregate(
