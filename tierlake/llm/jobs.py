@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.class_language_model import score_text
 from tierlake.llm.decontamination import find_benchmark_passages
+from tierlake.llm.example_packing import pack_examples
 from tierlake.llm.line_dedup import remove_repeated_lines
 from tierlake.llm.near_dedup import near_duplicates
 from tierlake.llm.packing import pack_documents
 from tierlake.llm.personal_data import PLAIN_KINDS, SCORED_KINDS, find_personal_data
 from tierlake.llm.phrase_fingerprint import fingerprint_documents
 from tierlake.llm.quality import score_quality, train_quality_model
+from tierlake.llm.ranked_search import search
 from tierlake.llm.url_filter import UrlFilter, with_host_terms
 from tierlake.llm.warc import page_records, register
+from tierlake.llm.whitening import whiten
 from tierlake.workspace import new_run_dir
 
 URL_RULES = {
@@ -47,10 +50,28 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return UrlFilter(with_host_terms(pages, UNWANTED_HOST_TERMS)).judge(pages, URL_RULES)
 
 
+def _vocabulary_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(_table(spark, tables_dir, "documents"), tokenizer, keep_tokens=False).drop("tokens")
+    return pack_documents(_table(spark, tables_dir, "documents"), _vocabulary_file(), keep_tokens=False).drop("tokens")
+
+
+def packed_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens with at most 256 segments."""
+    return pack_examples(_table(spark, tables_dir, "documents"), _vocabulary_file(), keep_tokens=False).drop("tokens", "loss_tokens")
+
+
+def documents_like_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most, and the rarest, words with each benchmark item."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight principal components of all, with unit variance each."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
