@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -211,3 +214,15 @@ def test_word_classes_rest_on_the_whole_text(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     one, many = ({r.doc_id: r.score for r in score_text(docs.repartition(n), "held_out", classes=4).collect()} for n in (1, 7))
     assert one == pytest.approx(many)
+
+
+def test_base_scores_match_word_counts(spark):
+    rows = [(1, "a A b\x1dc"), (2, "b\tb É"), (3, None), (4, "new a"), (5, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "doc_id >= 4 AS held_out")
+    tokens = {n: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").replace("A", "a")), None] for n, t in rows}
+    counts = Counter(t for n in (1, 2, 3) for t in tokens[n])
+    total = counts.total() + 0.5 * (len(counts) + 1)
+    out = {r.doc_id: r for r in score_text(docs, "held_out", classes=2).collect()}
+    for n, own in tokens.items():
+        assert out[n].base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / total) for t in own))
+        assert (out[n].n_tokens, out[n].n_known, out[n].train_tokens) == (len(own), sum(t in counts for t in own), counts.total())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.common import batch, map_batches, staged, utf8
 from tierlake.llm.minhash import hashed, words
+from tierlake.workspace import new_run_dir
 
 CLASSES = 32
 # Words that exchange clustering starts with: the most frequent ones.
@@ -34,8 +36,6 @@ _BLOCK_TOKENS = 4_000_000
 _RANGE_TOKENS, _LEAST_RANGES = 1_000_000, 24
 #: Stands for the end of a text among word hashes; also before its first word.
 _END = np.uint64(0)
-# A word takes part in the search for core words if it makes up this share of a block.
-_CORE_SHARE = 2e-5
 
 
 def _tokens(text: bytes) -> np.ndarray:
@@ -43,17 +43,21 @@ def _tokens(text: bytes) -> np.ndarray:
     return np.append(found, _END)
 
 
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words that are frequent in this task's text."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of this task's words, in parts of bounded size."""
     schema, counts = pa.schema([("word", pa.int64()), ("n", pa.int64())]), Counter()
+
+    def flushed() -> pa.RecordBatch:
+        found = batch(schema, hashed(list(counts)).view(np.int64), list(counts.values()))
+        counts.clear()
+        return found
+
     for b in batches:
         for text in b.column(0):
             counts.update(words(text.as_py()))
-            if len(counts) > 1_000_000:  # drop what is rare so far
-                counts = Counter({w: n for w, n in counts.items() if n > 1})
-    least = _CORE_SHARE * counts.total()
-    found = [(w, n) for w, n in counts.items() if n >= least]
-    yield batch(schema, hashed([w for w, _ in found]).view(np.int64), [n for _, n in found])
+            if len(counts) > 500_000:
+                yield flushed()
+    yield flushed()
 
 
 def _numbered(tokens: np.ndarray, core: np.ndarray) -> np.ndarray:
@@ -134,12 +138,11 @@ _SEEN = pa.schema(
     + [("lengths", pa.binary()), ("slots", pa.binary()), ("times", pa.binary())]
 )
 _SEEN_SQL = "range long, block long, words binary, own binary, lengths binary, slots binary, times binary"
-# The same words with their class and their count in the whole text.
+# Class, and count in the whole text, of the same words in the same order.
 _CLASSED = pa.schema(
-    [("block", pa.int64()), ("range", pa.int64()), ("words", pa.binary()), ("own", pa.binary()), ("counts", pa.binary())]
-    + [("sums", pa.list_(pa.int64()))]
+    [("block", pa.int64()), ("range", pa.int64()), ("own", pa.binary()), ("counts", pa.binary()), ("sums", pa.list_(pa.int64()))]
 )
-_CLASSED_SQL = "block long, range long, words binary, own binary, counts binary, sums array<long>"
+_CLASSED_SQL = "block long, range long, own binary, counts binary, sums array<long>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +175,22 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+@contextmanager
+def _stored_by_block(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Write blocks so that their rows lie together: no round has to shuffle the text again.
+
+    The table's name is known to the session only while the context lasts.
+    """
+    spark, path = blocks.sparkSession, new_run_dir(blocks.sparkSession, "text-blocks")
+    name = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").options(path=path, compression="zstd").saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _neighbours(block: int, words: np.ndarray, own: np.ndarray, shown: np.ndarray, ids: np.ndarray, classes: int, ranges: int) -> pa.Table:
     """How often each class stands before and after each word of a block, by range of word hashes.
 
@@ -196,14 +215,20 @@ def _neighbours(block: int, words: np.ndarray, own: np.ndarray, shown: np.ndarra
     return pa.Table.from_batches([batch(_SEEN, *zip(*rows, strict=True))])
 
 
+def _block_text(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a block, and its training texts one after another."""
+    return (
+        _joined(docs.filter(docs["held_out"].is_null())["tokens"], "<u8"),
+        _joined(docs.filter(pc.equal(docs["held_out"], False))["tokens"], "<u4"),
+    )
+
+
 def _first_neighbours(core: np.ndarray, core_class: np.ndarray, classes: int, ranges: int):
     """Neighbours by the classes of core words; other words have no class yet."""
 
     def count(docs: pa.Table) -> pa.Table:
-        is_words = docs["held_out"].is_null()
-        words = _joined(docs.filter(is_words)["tokens"], "<u8")
+        words, ids = _block_text(docs)
         own = np.append(core_class, classes)[_numbered(words, core)].astype("<u2")
-        ids = _joined(docs.filter(pc.equal(docs["held_out"], False))["tokens"], "<u4")
         return _neighbours(docs["block"][0].as_py(), words, own, own, ids, classes, ranges)
 
     return count
@@ -218,9 +243,10 @@ def _next_neighbours(classes: int, ranges: int):
 
     def count(docs: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("range")
-        words, own = _joined(known["words"], "<u8"), _joined(known["own"], "<u2")
+        words, ids = _block_text(docs)
+        own = _joined(known["own"], "<u2")
         shown = np.where(_joined(known["counts"], "<i8") > RARE, own, classes)
-        return _neighbours(known["block"][0].as_py(), words, own, shown, _joined(docs["tokens"], "<u4"), classes, ranges)
+        return _neighbours(known["block"][0].as_py(), words, own, shown, ids, classes, ranges)
 
     return count
 
@@ -258,7 +284,7 @@ def _chooser(affinity: np.ndarray, prior: np.ndarray):
         for block, n, own_words in zip(seen["block"].to_pylist(), seen["range"].to_pylist(), seen["words"].to_pylist(), strict=True):
             here = at[low : low + len(own_words) // 8]
             low += len(here)
-            rows.append((block, n, own_words, new[here].astype("<u2").tobytes(), counts[here].astype("<i8").tobytes(), None if rows else sums))
+            rows.append((block, n, new[here].astype("<u2").tobytes(), counts[here].astype("<i8").tobytes(), None if rows else sums))
         return pa.Table.from_batches([batch(_CLASSED, *zip(*rows, strict=True))])
 
     return choose
@@ -278,9 +304,8 @@ def _exchange_all(blocks: DataFrame, core: np.ndarray, core_class: np.ndarray, a
     """
     classes = around.shape[1]
     types = np.bincount(core_class, minlength=classes)
-    learnt = blocks.where("not held_out").select("block", "tokens")
-    seen = blocks.where("held_out is null or not held_out").groupBy("block")
-    seen = seen.applyInArrow(_first_neighbours(core, core_class, classes, ranges), _SEEN_SQL)
+    learnt = blocks.where("held_out is null or not held_out").groupBy("block")
+    seen = learnt.applyInArrow(_first_neighbours(core, core_class, classes, ranges), _SEEN_SQL)
     for _ in range(ROUNDS):
         choose = _chooser(_affinity(around), np.log(types + 0.5))
         known = staged(seen.groupBy("range").applyInArrow(choose, _CLASSED_SQL), "text-classes")
@@ -290,8 +315,7 @@ def _exchange_all(blocks: DataFrame, core: np.ndarray, core_class: np.ndarray, a
         types, tokens, around = sums[1 : classes + 1], sums[classes + 1 : 2 * classes + 1], sums[2 * classes + 1 :].reshape(around.shape)
         if sums[0] <= FEW_MOVES * types.sum():
             break
-        words = known.drop("sums")
-        seen = learnt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_next_neighbours(classes, ranges), _SEEN_SQL)
+        seen = learnt.cogroup(known.drop("sums").groupBy("block")).applyInArrow(_next_neighbours(classes, ranges), _SEEN_SQL)
     return known.drop("sums"), types, tokens, around[:classes]
 
 
@@ -343,7 +367,7 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out_col, F.lit(False)).alias("held_out"), utf8(text_col).alias("text")
     )
     learnt = texts.where(~F.col("held_out")).select("text")
-    frequent = map_batches(learnt, _frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = map_batches(learnt, _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     core = [r.word for r in frequent.orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()]
     core = np.unique(np.append(np.array(core, np.int64).view(np.uint64), _END))
     size = len(core) + 1
@@ -356,23 +380,20 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
     context = np.eye(classes + 1)[np.append(core_class[:-1], classes)]
     around = np.vstack([context.T @ pairs[:, :-1] @ member, context.T @ pairs[:-1].T @ member])
 
-    blocks = staged(map_batches(texts, _blocks, "block long, doc_id long, held_out boolean, tokens binary"), "text-blocks")
     ranges = max(_LEAST_RANGES, int(pairs.sum()) // _RANGE_TOKENS)
-    known, types, seen, then = _exchange_all(blocks, core, core_class[:-1], around, ranges)
-    total = int(seen.sum())
-    base = float(np.log10(total + 0.5 * (types.sum() + 1)))
-    # New words are likeliest in classes that often follow and have many words for their tokens.
-    unseen_after = ((then + 0.5) * types / np.maximum(seen, 1)).argmax(axis=1).tolist()
-
-    measured = staged(
-        blocks.where("held_out is not null").groupBy("block")
-        .cogroup(known.select("block", "range", "own", "counts").groupBy("block"))
-        .applyInArrow(
-            _measure(classes, unseen_after, base),
-            "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double, steps array<int>, times array<int>",
-        ),
-        "text-measures",
-    )
+    with _stored_by_block(map_batches(texts, _blocks, "block long, doc_id long, held_out boolean, tokens binary")) as blocks:
+        known, types, seen, then = _exchange_all(blocks, core, core_class[:-1], around, ranges)
+        total = int(seen.sum())
+        base = float(np.log10(total + 0.5 * (types.sum() + 1)))
+        # New words are likeliest in classes that often follow and have many words for their tokens.
+        unseen_after = ((then + 0.5) * types / np.maximum(seen, 1)).argmax(axis=1).tolist()
+        measured = staged(
+            blocks.where("held_out is not null").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+                _measure(classes, unseen_after, base),
+                "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double, steps array<int>, times array<int>",
+            ),
+            "text-measures",
+        )
     follows = np.full(classes * classes, 0.5)
     steps = measured.where("not held_out").select(F.explode(F.arrays_zip("steps", "times")).alias("x"))
     for r in steps.groupBy("x.steps").agg(F.sum("x.times").alias("n")).collect():

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from tierlake.workspace import new_run_dir, ship_to_executors
 
+# Spark's setting to delete a query's shuffle files when it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -18,11 +20,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the session's shared folder and read it back.
 
     Cuts the lineage: what reads the result twice, or after an executor is
-    lost, reads files instead of computing again.
+    lost, reads files instead of computing again.  Nothing needs the shuffle
+    files after that, so they go: jobs of many rounds would fill the disks.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_batches(df: DataFrame, function: BatchFunction, schema: str | StructType) -> DataFrame:
