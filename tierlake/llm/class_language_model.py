@@ -132,17 +132,19 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 10) -> np.nd
 
 
 _BLOCKS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("tokens", pa.binary())])
-# Words of one block and range of hashes, with what the block's text says of them.
+# Words of one block and range of hashes, with what the block's text says of them.  ``words`` are
+# their hashes, later their places among all words of the range.  Numbers are compressed.
 _SEEN = pa.schema(
     [("range", pa.int64()), ("block", pa.int64()), ("words", pa.binary()), ("own", pa.binary())]
     + [("lengths", pa.binary()), ("slots", pa.binary()), ("times", pa.binary())]
 )
 _SEEN_SQL = "range long, block long, words binary, own binary, lengths binary, slots binary, times binary"
-# Class, and count in the whole text, of the same words in the same order.
+# Place, class and count in the whole text of the same words in the same order.
 _CLASSED = pa.schema(
-    [("block", pa.int64()), ("range", pa.int64()), ("own", pa.binary()), ("counts", pa.binary()), ("sums", pa.list_(pa.int64()))]
+    [("block", pa.int64()), ("range", pa.int64()), ("words", pa.binary())]
+    + [("own", pa.binary()), ("counts", pa.binary()), ("sums", pa.list_(pa.int64()))]
 )
-_CLASSED_SQL = "block long, range long, own binary, counts binary, sums array<long>"
+_CLASSED_SQL = "block long, range long, words binary, own binary, counts binary, sums array<long>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +177,23 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _squeezed(values: np.ndarray, kind: str) -> bytes:
+    raw = values.astype(kind).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unsqueezed(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    """The numbers of each row of a column of squeezed ones."""
+    return [
+        np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind) for x in column.to_pylist()
+    ]
+
+
+def _steps(ascending: np.ndarray) -> bytes:
+    """Ascending numbers by the steps between them, which are small."""
+    return _squeezed(np.diff(ascending, prepend=ascending.dtype.type(0)), "<u8")
+
+
 @contextmanager
 def _stored_by_block(blocks: DataFrame) -> Iterator[DataFrame]:
     """Write blocks so that their rows lie together: no round has to shuffle the text again.
@@ -191,10 +210,10 @@ def _stored_by_block(blocks: DataFrame) -> Iterator[DataFrame]:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _neighbours(block: int, words: np.ndarray, own: np.ndarray, shown: np.ndarray, ids: np.ndarray, classes: int, ranges: int) -> pa.Table:
+def _neighbours(block: int, words: np.ndarray, names: np.ndarray, own: np.ndarray, shown: np.ndarray, ids: np.ndarray, classes: int, ranges: int) -> pa.Table:
     """How often each class stands before and after each word of a block, by range of word hashes.
 
-    ``own`` has the class of each word, ``shown`` the one its neighbours see.
+    ``names`` tell words apart within their range.  ``own`` has the class of each word, ``shown`` the one its neighbours see.
     ``ids`` are the training texts one after another.  What follows the last
     one is the first, so all counts add up to the same however text is dealt.
     """
@@ -208,8 +227,8 @@ def _neighbours(block: int, words: np.ndarray, own: np.ndarray, shown: np.ndarra
     cuts = np.append(np.searchsorted(words, starts), len(words))
     ends = np.append(0, np.cumsum(lengths))[cuts]
     rows = [
-        (n, block, words[a:b].tobytes(), own[a:b].tobytes(), lengths[a:b].astype("<u2").tobytes(),
-         slots[ends[n] : ends[n + 1]].astype("<u2").tobytes(), times[ends[n] : ends[n + 1]].astype("<u4").tobytes())
+        (n, block, _steps(names[a:b]), _squeezed(own[a:b], "<u2"), _squeezed(lengths[a:b], "<u2"),
+         _squeezed(slots[ends[n] : ends[n + 1]], "<u2"), _squeezed(times[ends[n] : ends[n + 1]], "<u4"))
         for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
     ]
     return pa.Table.from_batches([batch(_SEEN, *zip(*rows, strict=True))])
@@ -229,7 +248,7 @@ def _first_neighbours(core: np.ndarray, core_class: np.ndarray, classes: int, ra
     def count(docs: pa.Table) -> pa.Table:
         words, ids = _block_text(docs)
         own = np.append(core_class, classes)[_numbered(words, core)].astype("<u2")
-        return _neighbours(docs["block"][0].as_py(), words, own, own, ids, classes, ranges)
+        return _neighbours(docs["block"][0].as_py(), words, words, own, own, ids, classes, ranges)
 
     return count
 
@@ -244,9 +263,10 @@ def _next_neighbours(classes: int, ranges: int):
     def count(docs: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("range")
         words, ids = _block_text(docs)
-        own = _joined(known["own"], "<u2")
-        shown = np.where(_joined(known["counts"], "<i8") > RARE, own, classes)
-        return _neighbours(known["block"][0].as_py(), words, own, shown, ids, classes, ranges)
+        names = np.concatenate([np.cumsum(x) for x in _unsqueezed(known["words"], "<u8")])
+        own = np.concatenate(_unsqueezed(known["own"], "<u2"))
+        shown = np.where(np.concatenate(_unsqueezed(known["counts"], "<i8")) > RARE, own, classes)
+        return _neighbours(known["block"][0].as_py(), words, names, own, shown, ids, classes, ranges)
 
     return count
 
@@ -261,11 +281,12 @@ def _chooser(affinity: np.ndarray, prior: np.ndarray):
     width, classes = affinity.shape
 
     def choose(seen: pa.Table) -> pa.Table:
-        words, at = np.unique(_joined(seen["words"], "<u8"), return_inverse=True)
+        named = [np.cumsum(x) for x in _unsqueezed(seen["words"], "<u8")]
+        words, at = np.unique(np.concatenate(named), return_inverse=True)
         old = np.empty(len(words), np.int64)
-        old[at] = _joined(seen["own"], "<u2")
-        row = np.repeat(at, _joined(seen["lengths"], "<u2"))
-        slots, times = _joined(seen["slots"], "<u2"), _joined(seen["times"], "<u4")
+        old[at] = np.concatenate(_unsqueezed(seen["own"], "<u2"))
+        row = np.repeat(at, np.concatenate(_unsqueezed(seen["lengths"], "<u2")))
+        slots, times = np.concatenate(_unsqueezed(seen["slots"], "<u2")), np.concatenate(_unsqueezed(seen["times"], "<u4"))
         new, counts, around = np.empty(len(words), np.int64), np.empty(len(words), np.int64), np.zeros((width, classes))
         for low in range(0, len(words), 50_000):
             high = min(low + 50_000, len(words))
@@ -281,10 +302,10 @@ def _chooser(affinity: np.ndarray, prior: np.ndarray):
         types, tokens = np.bincount(new[learnt], minlength=classes), np.bincount(new, counts, classes)
         sums = np.concatenate([[moved], types, tokens, around.ravel()]).astype(np.int64)
         rows, low = [], 0
-        for block, n, own_words in zip(seen["block"].to_pylist(), seen["range"].to_pylist(), seen["words"].to_pylist(), strict=True):
-            here = at[low : low + len(own_words) // 8]
+        for block, n, own_words in zip(seen["block"].to_pylist(), seen["range"].to_pylist(), named, strict=True):
+            here = at[low : low + len(own_words)]
             low += len(here)
-            rows.append((block, n, new[here].astype("<u2").tobytes(), counts[here].astype("<i8").tobytes(), None if rows else sums))
+            rows.append((block, n, _steps(here), _squeezed(new[here], "<u2"), _squeezed(counts[here], "<i8"), None if rows else sums))
         return pa.Table.from_batches([batch(_CLASSED, *zip(*rows, strict=True))])
 
     return choose
@@ -316,7 +337,7 @@ def _exchange_all(blocks: DataFrame, core: np.ndarray, core_class: np.ndarray, a
         if sums[0] <= FEW_MOVES * types.sum():
             break
         seen = learnt.cogroup(known.drop("sums").groupBy("block")).applyInArrow(_next_neighbours(classes, ranges), _SEEN_SQL)
-    return known.drop("sums"), types, tokens, around[:classes]
+    return known.select("block", "range", "own", "counts"), types, tokens, around[:classes]
 
 
 def _measure(classes: int, unseen_after: list[int], total: float):
@@ -331,8 +352,9 @@ def _measure(classes: int, unseen_after: list[int], total: float):
 
     def measure(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
         vocabulary = vocabulary.sort_by("range")
-        counts = _joined(vocabulary["counts"], "<i8")
-        own = np.where(counts > 0, _joined(vocabulary["own"], "<u2").astype(np.int64), -1)
+        nothing = np.empty(0, np.int64)
+        counts = np.concatenate([nothing, *_unsqueezed(vocabulary["counts"], "<i8")])
+        own = np.where(counts > 0, np.concatenate([nothing, *_unsqueezed(vocabulary["own"], "<u2")]), -1)
         # The end token is the smallest hash; without training text it has no class either.
         end = max(int(own[0]), 0) if len(own) else 0
         logs, rows = np.log10(counts + 0.5), []
