@@ -48,6 +48,7 @@ def test_coverage_matches_a_running_count(spark):
 
 # Made up: lines that look like records but are not one JSON object.
 BAD_LINES = ["{'id':'a'}", '{"id":"n","longitude":NaN}', '{"id":"a"} {"id":"b"}', '{"id":"x"}}', '{"id":"x"', "[1]", "5", "", "null"]
+BAD_LINES += ['{"id":"v"},"x":{"id":"w"}', '{"id":"v"}},{"value":{"id":"w"}', '{"id":"v"}],[{"id":"w"}', '{"id":"v"},{"id":"w"}']
 
 
 def test_a_bad_line_reads_as_nulls_and_is_listed(spark):
@@ -66,6 +67,7 @@ def test_a_bad_line_reads_as_nulls_and_is_listed(spark):
 def test_replay_and_live_client_agree_on_what_an_array_is(spark):
     # Made-up answers.
     bodies = ['[{"id":"1"}]', "[]", " [1, 2] ", '[{"id":"1"}] trailing', "[{'id':'1'}]", "[1][2]", '["a\tb"]', "[NaN]", '[{"id"', "", "{}", "null"]
+    bodies += ['[1],"x":[2]', "[1]],[[2]", "[1],[2]", '[1],["x"]],[[2]']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("n", json_array_size("body")).collect()
     assert {r.body: r.n is not None for r in rows} == {b: is_json_array(b) for b in bodies}
 

@@ -110,7 +110,9 @@ def test_typed_records_land_in_bronze_and_read_back(spark, scratch_dir, sf001):
     assert written == raw.count()
     back = jsonl_schema_scan(spark, f"{scratch_dir}/bronze", RAW_SCHEMA).drop("year", "month", "day")
     cols = RAW_SCHEMA.fieldNames()
-    assert_same_rows(rows_of_spark(back, cols), rows_of_spark(raw, cols))
+    # JSON has no NaN: a line holds it as text, which no number field reads.
+    stored = raw.replace(float("nan"), None, ["longitude", "latitude"])
+    assert_same_rows(rows_of_spark(back, cols), rows_of_spark(stored, cols))
 
 
 def test_a_failed_append_raises(spark, scratch_dir):

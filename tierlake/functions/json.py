@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,29 +30,34 @@ def ends_like_object(c: Column | str) -> Column:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _strictly(text: Column, kind: T.DataType) -> Column:
-    """The value of a text that is exactly one JSON value of this kind, else null.
+# Field that marks the end of a record's line; no JSON API names a field so.
+_END = "\x00end"
+
 
-    The text is parsed inside an array and an object, so text after the value
-    breaks the whole and no part of it comes through.
+def _first_of_two(text: Column, element: T.DataType, before: str, after: str, mark: Callable[[Column], Column]) -> Column:
+    """The value of a text that is exactly one JSON value of this type, else null.
+
+    The text is parsed as the first of two elements of an array; the second
+    holds the text's hash.  A text that ends the array itself, or adds
+    elements to it, can't have its own hash in the second place.
     """
-    whole = T.ArrayType(T.StructType([T.StructField("value", kind)]))
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(wrapped, whole, STRICT), F.lit(0))["value"]
+    hashed = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(before), hashed, F.lit(after)), T.ArrayType(element), STRICT)
+    return F.when((F.size(both) == 2) & (mark(F.get(both, F.lit(1))) == hashed), F.get(both, F.lit(0)))
 
 
 def json_record(c: Column | str, schema: T.StructType) -> Column:
     """A text that is one JSON object, parsed with ``schema``; null for any other text.
 
-    Nothing is wrapped around the parsed record, so all its fields share one parse.
+    All its fields share one parse.  The struct has one more field, always null.
     """
-    text = _col(c)
-    return _strictly(F.when(ends_like_object(text), text), schema)
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    return _first_of_two(_col(c), marked, ',{"\\u0000end":"', '"}]', lambda last: last[_END])
 
 
 def json_elements(c: Column | str) -> Column:
     """The elements, as JSON text, of a text that is one JSON array; null for any other text."""
-    return _strictly(_col(c), T.ArrayType(T.StringType()))
+    return _first_of_two(_col(c), T.ArrayType(T.StringType()), ',["', '"]]', lambda last: F.get(last, F.lit(0)))
 
 
 def json_type_name(variant: Column) -> Column:

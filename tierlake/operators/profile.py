@@ -170,15 +170,19 @@ def lost_valid_ids(df: DataFrame, spec, seq_col: str) -> DataFrame:
     )
 
 
-def geolocation_anomalies(df: DataFrame, flag: str = "has_geolocation") -> DataFrame:
-    """Flagged rows whose coordinates are NaN, out of range, or both exactly zero.
-
-    The first matching reason is reported, in that order.
-    """
+def coordinate_anomaly() -> Column:
+    """Why a row's coordinates can't be right: NaN, out of range, or both exactly zero; else null."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    anomaly = (
+    return (
         F.when(F.isnan(lat) | F.isnan(lon), F.lit("nan"))
         .when((lat < -90) | (lat > 90) | (lon < -180) | (lon > 180), F.lit("out_of_range"))
         .when((lat == 0.0) & (lon == 0.0), F.lit("zero"))
     )
-    return df.where(F.col(flag)).withColumn("anomaly", anomaly).where(F.col("anomaly").isNotNull())
+
+
+def geolocation_anomalies(df: DataFrame, flag: str = "has_geolocation") -> DataFrame:
+    """Flagged rows whose coordinates are NaN, out of range, or both exactly zero.
+
+    The first matching reason is reported, in that order.
+    """
+    return df.where(F.col(flag)).withColumn("anomaly", coordinate_anomaly()).where(F.col("anomaly").isNotNull())
