@@ -19,6 +19,7 @@ from tierlake.functions.json import json_field_types, json_type_name, parsed_obj
 from tierlake.jobs.tables import bronze_lines
 from tierlake.plans.lake import LakeLayout
 from tierlake.schemas import DAY_LABELS, RAW_SCHEMA
+from tierlake.sources.compaction import compact_folders
 from tierlake.sources.jsonl import jsonl_date_range_scan, parse_lines, read_lines
 from tierlake.sources.jsonl import jsonl_partitioned_append as append_lines
 from tierlake.sources.jsonl import jsonl_schema_scan as scan_bronze
@@ -58,6 +59,17 @@ def jsonl_partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, root, DAY_LABELS).select(*DAY_LABELS, F.col("value").alias("line"))
 
 
+def bronze_compact_days(spark: SparkSession, tables_dir: str, runs: int = 5) -> DataFrame:
+    """Append the lines in several runs, as daily work does, then merge every day folder into one file."""
+    bronze = LakeLayout(new_run_dir(spark, "bronze-compact")).bronze
+    lines = bronze_lines(spark, tables_dir).select("line_id", F.col("line").alias("value"), *DAY_LABELS)
+    cuts = lines.select(F.percentile_approx("line_id", [n / runs for n in range(1, runs)])).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None], strict=True):
+        part = lines if low is None else lines.where(F.col("line_id") > low)
+        append_lines(part if high is None else part.where(F.col("line_id") <= high), bronze, DAY_LABELS)
+    return compact_folders(spark, bronze).select(*DAY_LABELS, "lines", "files_before", "files_after")
+
+
 def bronze_day_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and distinct parsed ids per day folder."""
     lines = bronze_lines(spark, tables_dir).select(
@@ -77,7 +89,7 @@ def bronze_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     many copies bronze holds and in how many day folders.  Exact repeats
     are harmless to silver (deduplication) but show reruns and their cost.
     """
-    lines = bronze_lines(spark, tables_dir)
+    lines = bronze_lines(spark, tables_dir).select("line_id", *DAY_LABELS, F.sha2("line", 256).alias("line"))
     per_day = lines.groupBy("line", *DAY_LABELS).agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first")
     )
