@@ -143,7 +143,7 @@ def test_packing_is_a_round_trip(docs, texts):
 
 
 def test_benchmark_passages_are_found_despite_edits(spark):
-    items = [(n, invented(100 + n, 40)) for n in range(5)] + [(9, "too short"), (10, None)]
+    items = [(n, invented(100 + n, 40)) for n in range(5)] + [(9, "not there"), (10, None)]
     held = list(items[1][1])
     for at in range(5, len(held), 20):
         held[at] = "Q"
@@ -155,6 +155,25 @@ def test_benchmark_passages_are_found_despite_edits(spark):
     assert find_benchmark_passages(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = ["天地玄黄宇宙洪荒", "да нет", "Yes or no", "ox", "", " ", None, "one two three", "x"]
+    texts = ["他说天地玄黄宇宙洪荒。", "«Да нет», скажет", "да нет", "(yes\nOR no)", "yes or nothing", "fox ox2", "an ox", None, "", "ones two three", "one two  three", "one two three"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = find_benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    expected = set()
+    for d, text in enumerate(texts):
+        for n, item in enumerate(items):
+            if not text or not (item or "").strip():
+                continue
+            # Only A-Z are lower-cased; Chinese words have no borders.
+            plain = [re.sub("[A-Z]", lambda c: c[0].lower(), re.sub(r"\s", " ", t)) for t in (text, item)]
+            pattern = re.escape(plain[1]) if item[0] == "天" else rf"(?<!\w){re.escape(plain[1])}(?!\w)"
+            if found := re.search(pattern, plain[0]):
+                expected.add((d, n, *found.span(), 0))
+    assert {tuple(r) for r in out} == expected and {(0, 0), (2, 1), (3, 2), (6, 3), (11, 7)} == {(d, n) for d, n, *_ in expected}
+    assert find_benchmark_passages(docs.limit(0), spark.createDataFrame([(1, "a b")], "item_id long, text string")).count() == 0
+
+
 def test_personal_data_spans():
     # Made up: none of these belongs to anyone.
     text = "mail a.b@x.example, 10.0.0.1 or 300.1.1.1, card 4539 1488 0343 6467, +1 (555) 555-0100, GB82 WEST 1234 5698 7654 32"
@@ -166,6 +185,18 @@ def test_personal_data_spans():
     assert find_spans("9" * 200_000) == find_spans("a" * 200_000 + "@") == []
 
 
+def test_account_numbers_end_where_their_check_passes():
+    # Made up for this test.
+    text = "pay BE68 5390 0754 7034 EUR 20 or GB82 WEST 1234 5698 7654 32 BE68 5390 0754 7034, not BE69 5390 0754 7034 NOW"
+    found = [text[a:b] for kind, a, b, _ in find_spans(text) if kind == "iban"]
+    assert found == ["BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034"]
+
+
+@pytest.mark.parametrize("text", ["Password: correct-horse", "PASSWORD=correct-horse", "Api_Key = correct-horse"])
+def test_secrets_are_found_in_any_letter_case(text):
+    assert [(kind, a, b) for kind, a, b, _ in find_spans(text)] == [("secret", 0, len(text))]
+
+
 def test_secrets_need_no_digit():
     # Made up for this test.
     text = "password: correct-horse-battery"

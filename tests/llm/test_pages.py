@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from tierlake.llm.url_filter import UrlFilter
+from tierlake.llm.url_filter import UrlFilter, labelled_by_rules
 from tierlake.llm.warc import page_records, register
 from tierlake.workspace import new_run_dir
 
@@ -27,6 +27,33 @@ def test_archive_round_trip_and_filters(spark):
     assert [r.record_id for r in archive.where("record_type = 'revisit'").collect()] == ["urn:page:1"]
 
 
+def test_appends_keep_earlier_records_and_overwrites_replace_them(spark):
+    register(spark)
+    path = new_run_dir(spark, "archive-append")
+
+    def write(ids, mode):
+        pages = spark.createDataFrame([(n, "u", f"page {n}") for n in ids], "page_id long, url string, html string")
+        page_records(pages).write.format("warc").mode(mode).save(path)
+        return sorted(int(r.record_id.split(":")[-1]) for r in spark.read.format("warc").load(path).collect())
+
+    assert write(range(10), "append") == [*range(10)]
+    assert write(range(10, 20), "append") == [*range(20)]
+    assert write([], "append") == [*range(20)]
+    assert write([7], "overwrite") == [7]
+    assert write([8, 8], "append") == [7, 8, 8]
+    assert write([], "overwrite") == []
+
+
+def test_urls_that_rules_decide_are_labels(spark):
+    urls = ["http://a.com/", "http://b.net/fr/x", "http://b.net/de/", None, "none", "http://" + "a" * 100_000 + ".com/"]
+    pages = spark.createDataFrame([(n, u) for n, u in enumerate(urls)], "page_id long, url string")
+    labels = labelled_by_rules(pages, {"com/": "allow", "net/fr/": "block"})
+    assert [r.blocked for r in labels.orderBy("url").collect()] == [0, 0, 1]
+    found = UrlFilter(labels, trees=2).judge(pages, {})
+    assert found.count() == len(urls)
+    assert found.limit(0).count() == UrlFilter(labels.limit(0)).judge(pages.limit(0), {}).count() == 0
+
+
 def test_rules_decide_before_the_trees(spark):
     urls = ["https://A.Example.com/en/1?x", "http://example.com/en/", "http://example.com", "no url", None, "http://x.net/fr/#a", "http://notexample.com/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

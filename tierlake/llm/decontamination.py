@@ -45,6 +45,44 @@ def align(item: bytes, text: bytes, diagonals: int) -> tuple[int, int, int]:
     return edits, start, min(len(text), best + len(item))
 
 
+def _in_spaced_word(character: str) -> bool:
+    """Whether a character is part of a word in a script that puts spaces between words."""
+    return character.isalnum() and not ("\u0e00" <= character <= "\u0eff" or "\u2e80" <= character <= "\ua4cf" or "\uf900" <= character <= "\ufaff")
+
+
+class ShortItems:
+    """Finds items too short for edits: word for word, between word borders."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self._items: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
+        for number, text in items:
+            text = text.translate(_PLAIN)
+            if text.strip():
+                size = min(len(text), _Q)
+                first = int.from_bytes(text[:size], "little")
+                self._items.setdefault(size, {}).setdefault(first, []).append((number, text))
+
+    def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
+        """``(item, start, end, 0)`` of the first copy of each item, in bytes."""
+        plain, found = text.translate(_PLAIN), {}
+        for size, wanted in self._items.items():
+            # The first bytes at every place, as one number.
+            starts = _grams(plain + b"\0" * (_Q - 1)) & np.uint64((1 << 8 * size) - 1)
+            for at in np.flatnonzero(np.isin(starts, np.fromiter(wanted, np.uint64))).tolist():
+                for number, item in wanted[int(starts[at])]:
+                    end = at + len(item)
+                    if number not in found and plain.startswith(item, at) and self._borders(plain, at, end):
+                        found[number] = (number, at, end, 0)
+        return list(found.values())
+
+    @staticmethod
+    def _borders(text: bytes, start: int, end: int) -> bool:
+        item = text[start:end].decode("utf-8", "ignore")
+        before = text[max(0, start - 4) : start].decode("utf-8", "ignore")[-1:]
+        after = text[end : end + 4].decode("utf-8", "ignore")[:1]
+        return not (_in_spaced_word(before) and _in_spaced_word(item[:1]) or _in_spaced_word(after) and _in_spaced_word(item[-1:]))
+
+
 class PassageIndex:
     """Finds near-verbatim copies of a bounded set of passages."""
 
@@ -113,14 +151,15 @@ class PassageIndex:
         return list(best.values())
 
 
-def _searcher(items: list[tuple[int, bytes]], edit_share: float):
+def _searcher(items: list[tuple[int, bytes]], edit_share: float, min_bytes: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(items, edit_share)
+        long, short = ([x for x in items if (len(x[1]) >= min_bytes) == wanted] for wanted in (True, False))
+        indexes = [PassageIndex(long, edit_share)] * bool(long) + [ShortItems(short)] * bool(short)
         for b in batches:
             rows = []
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1), strict=True):
                 text = text.as_py()
-                for item, start, end, edits in index.find(text):
+                for item, start, end, edits in (x for index in indexes for x in index.find(text)):
                     characters = [len(text[:at].decode("utf-8", "ignore")) for at in (start, end)]
                     rows.append((doc_id, item, *characters, edits))
             yield batch(_SCHEMA, *(zip(*rows, strict=True) if rows else [[]] * 5))
@@ -146,13 +185,14 @@ def find_benchmark_passages(
     diagonal; only bands of diagonals with as many are aligned.
 
     The benchmark goes to the executors in blocks of about ``block_bytes``,
-    one pass over the documents for each.  Items under ``min_bytes`` occur by
-    chance and are not searched; nor are null items.  Documents with null or
+    one pass over the documents for each.  Items under ``min_bytes`` have too
+    few q-grams for edits: they count as held word for word only, between word
+    borders.  Null and blank items are held by no document.  Documents with null or
     empty texts hold nothing.  Repeated rows are searched one by one.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), utf8("text").alias("text"))
-    items = items.where(F.length("text") >= min_bytes).distinct()
+    items = items.where(F.length("text") > 0).distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes)
     found = []
     for block in range(blocks):
@@ -160,7 +200,7 @@ def find_benchmark_passages(
         if own:
             passages = [(r.item_id, bytes(r.text)) for r in own]
             found.append(
-                map_batches(texts, _searcher(passages, edit_share), "doc_id long, item_id long, start long, end long, edits long")
+                map_batches(texts, _searcher(passages, edit_share, max(min_bytes, 2 * _Q)), "doc_id long, item_id long, start long, end long, edits long")
             )
     if not found:
         return texts.sparkSession.createDataFrame([], "doc_id long, item_id long, start long, end long, edits long")

@@ -17,7 +17,7 @@ from tierlake.llm.personal_data import PLAIN_KINDS, SCORED_KINDS, find_personal_
 from tierlake.llm.phrase_fingerprint import fingerprint_documents
 from tierlake.llm.quality import score_quality, train_quality_model
 from tierlake.llm.ranked_search import search
-from tierlake.llm.url_filter import UrlFilter, with_host_terms
+from tierlake.llm.url_filter import UrlFilter, labelled_by_rules
 from tierlake.llm.warc import page_records, register
 from tierlake.llm.whitening import whiten
 from tierlake.workspace import new_run_dir
@@ -29,8 +29,6 @@ URL_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-#: Words in host names that mark a URL as unwanted when the trees are trained.
-UNWANTED_HOST_TERMS = ("ads", "adult", "bets", "casino", "pills", "spam")
 #: Documents with a lower quality score are poor.
 QUALITY_THRESHOLD = 0.3
 
@@ -45,9 +43,9 @@ def _fold() -> F.Column:
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
+    """Allow or block every page by its URL; the trees learn from the URLs that the rules decide."""
     pages = _table(spark, tables_dir, "pages")
-    return UrlFilter(with_host_terms(pages, UNWANTED_HOST_TERMS)).judge(pages, URL_RULES)
+    return UrlFilter(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
 
 
 def _vocabulary_file() -> str:

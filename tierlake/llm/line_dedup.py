@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import map_batches, staged
+from tierlake.llm.common import map_batches
+from tierlake.workspace import staged
 
 # A word ends at ASCII white space.
 _WORD = r"[^\x20\x09-\x0D]+"

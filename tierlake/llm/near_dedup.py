@@ -10,9 +10,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.common import batch, map_batches, staged, utf8
-from tierlake.llm.components import components
+from tierlake.llm.common import batch, map_batches, utf8
 from tierlake.llm.minhash import hashed, mix, shingles, signature, words
+from tierlake.operators.identity import connected_components
+from tierlake.workspace import staged
 
 # A pair at similarity 0.8 shares a bucket with probability 1 - (1 - 0.8**6)**40 > 0.99999.
 BANDS, BAND_ROWS = 40, 6
@@ -150,7 +151,7 @@ def near_duplicates(
 
     tried = shared.where((F.col("u") != F.col("v")) & _sizes_allow("u_size", "v_size", percent)).select("u", "v").distinct()
     links = staged(_confirmed(tried, sets, percent), "near-links")
-    found = components(links)
+    found = connected_components(links)
 
     # What the stars can't tell: pairs of a bucket that lie in different components, neither being its star.
     known = F.coalesce("component", "u")
@@ -160,7 +161,7 @@ def near_duplicates(
     rest = _sharing_rare_shingles(placed, sets, percent)
     more = staged(_confirmed(rest, sets, percent), "near-more-links")
     if not more.isEmpty():
-        found = components(links.unionByName(more))
+        found = connected_components(links.unionByName(more))
 
     class_of = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "class_id").alias("component")

@@ -30,7 +30,7 @@ _SCORED = {
     "iban": (re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), ("iban", "account", "konto", "bank"), 0.8),
     "local_phone": (re.compile(r"(?<![0-9+])\(?\b[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"), ("phone", "tel", "call", "fax", "mobile"), 0.3),
     "national_id": (re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), ("ssn", "social security", "tax id"), 0.5),
-    "secret": (re.compile(r"\bAKIA[A-Z0-9]{16}\b|\b(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}\"?[^\s\"]{8,}"), ("key", "login", "token", "password"), 0.6),
+    "secret": (re.compile(r"\bAKIA[A-Z0-9]{16}\b|\b(?i:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}\"?[^\s\"]{8,}"), ("key", "login", "token", "password"), 0.6),
 }
 _NEARBY, _NEARBY_GAIN, _ENOUGH = 40, 0.3, 0.5
 
@@ -61,6 +61,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _account_numbers(text: str, pattern: re.Pattern) -> Iterator[re.Match]:
+    """Account numbers that pass their check, without words that follow in the same form."""
+    found = pattern.search(text)
+    while found:
+        end = found.end()
+        while end > found.start() and not _checked("iban", text[found.start() : end]):
+            end = text.rfind(" ", found.start(), end)
+        if end > found.start():
+            yield pattern.fullmatch(text, found.start(), end)
+        # After a failure only the first group is passed over: the next may start a number.
+        found = pattern.search(text, max(end, found.start() + 4))
+
+
 def _checked(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
@@ -80,7 +93,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
             spans += [(kind, m.start(), m.end(), 1.0) for m in pattern.finditer(text) if _checked(kind, m[0])]
     for kind, (pattern, hints, score) in scored.items():
-        for m in pattern.finditer(text):
+        for m in _account_numbers(text, pattern) if kind == "iban" else pattern.finditer(text):
             near = text[max(0, m.start() - _NEARBY) : m.end() + _NEARBY].lower()
             total = min(1.0, score + _NEARBY_GAIN * any(hint in near for hint in hints))
             if total >= _ENOUGH and _checked(kind, m[0]):

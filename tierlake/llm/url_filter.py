@@ -37,6 +37,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _verdict(rule: Column, rules: dict[str, str]) -> Column:
+    """What a rule says: allow or block; null without a rule."""
+    return reduce(lambda c, r: F.when(rule == r[0], r[1]).otherwise(c), rules.items(), F.lit(None).cast("string"))
+
+
 def _suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
@@ -62,39 +67,46 @@ def _features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
         "parameters": F.when(url.contains("?"), F.size(F.split(F.substring_index(url, "?", -1), "&"))).otherwise(0),
     }
     known = urls.withColumns({k: v.cast("double") for k, v in columns.items()}).withColumn("suffix", _suffix(host))
-    return known.join(suffixes, "suffix", "left").fillna(0.0, ["suffix_share", "suffix_blocked"]).drop("suffix")
+    return known.join(suffixes, "suffix", "left").drop("suffix")
 
 
 class UrlFilter:
     """Boosted trees over lexical features of URLs.
 
     Trained on at most ``sample`` URLs ``(url, blocked)``, chosen by a hash
-    of the URL.  If all of them have the same label, so has every URL.
+    of the URL; how common and how often blocked each suffix is comes from all
+    of them.  If all have the same label, so has every URL.  Repeated rows
+    count one by one.
     """
 
     def __init__(self, labelled: DataFrame, sample: int = 20_000, trees: int = 15, depth: int = 4):
         host, path = host_and_path(F.col("url"))
         rows = labelled.where("url is not null and blocked is not null").select("url", F.col("blocked").cast("double").alias("blocked"))
-        rows = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(sample).withColumn("host", host).withColumn("path", path)
+        rows = rows.withColumn("host", host).withColumn("path", path)
         totals = rows.agg(F.count("*"), F.sum("blocked")).first()
         self._count, self._blocked = totals[0], totals[1] or 0.0
-        mean = self._blocked / max(1, self._count)
+        self._mean = self._blocked / max(1, self._count)
         self._suffixes = (
             rows.groupBy(_suffix(F.col("host")).alias("suffix"))
             .agg(F.count("*").alias("n"), F.sum("blocked").alias("b"))
             .select(
                 "suffix",
                 (F.col("n") / F.lit(max(1, self._count))).alias("suffix_share"),
-                ((F.col("b") + 10 * mean) / (F.col("n") + 10)).alias("suffix_blocked"),
+                ((F.col("b") + 10 * self._mean) / (F.col("n") + 10)).alias("suffix_blocked"),
             )
         )
         self._model = None
         if 0 < self._blocked < self._count:
             trainer = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
             assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-            data = assembler.transform(_features(rows, self._suffixes)).select("features", "blocked")
+            rows = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(sample)
+            data = assembler.transform(self._features(rows)).select("features", "blocked")
             self._model = PipelineModel([assembler, trainer.fit(data.coalesce(4))])
 
+    def _features(self, urls: DataFrame) -> DataFrame:
+        """All features; a suffix never seen is as often blocked as URLs are on the whole."""
+        return _features(urls, self._suffixes).fillna({"suffix_share": 0.0, "suffix_blocked": self._mean})
+
     def judge(self, pages: DataFrame, rules: dict[str, str], id_col: str = "page_id") -> DataFrame:
         """``(page_id, host, path, rule, verdict, blocked_probability)`` for every row.
 
@@ -105,18 +117,19 @@ class UrlFilter:
         host, path = host_and_path(F.col("url"))
         urls = pages.select(F.col(id_col).alias("page_id"), "url").withColumn("host", host).withColumn("path", path)
         if self._model:
-            urls = self._model.transform(_features(urls, self._suffixes))
+            urls = self._model.transform(self._features(urls))
             blocked = vector_to_array("probability")[1]
         else:
             blocked = F.lit(1.0 if self._blocked else 0.0)
         rule = F.coalesce("host", F.lit("")), F.coalesce("path", F.lit(""))
         urls = urls.withColumn("blocked_probability", blocked).withColumn("rule", matching_rule(*rule, rules))
-        ruled = reduce(lambda c, r: F.when(F.col("rule") == r[0], r[1]).otherwise(c), rules.items(), F.lit(None).cast("string"))
-        verdict = F.coalesce(ruled, F.when(F.col("blocked_probability") >= 0.5, "block").otherwise("allow"))
+        verdict = F.coalesce(_verdict(F.col("rule"), rules), F.when(F.col("blocked_probability") >= 0.5, "block").otherwise("allow"))
         return urls.select("page_id", *(c.alias(n) for c, n in zip(rule, ("host", "path"), strict=True)), "rule", verdict.alias("verdict"), "blocked_probability")
 
 
-def with_host_terms(pages: DataFrame, terms: tuple[str, ...]) -> DataFrame:
-    """``(url, blocked)``: labels from hosts that contain one of ``terms`` as a whole word."""
-    host, _ = host_and_path(F.col("url"))
-    return pages.select("url", F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, terms))).cast("int").alias("blocked"))
+def labelled_by_rules(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """``(url, blocked)`` for the URLs that a rule allows or blocks."""
+    host, path = host_and_path(F.col("url"))
+    return pages.select("url", _verdict(matching_rule(host, path, rules), rules).alias("verdict")).where("verdict is not null").select(
+        "url", (F.col("verdict") == "block").cast("int").alias("blocked")
+    )

@@ -43,7 +43,8 @@ _HEADERS = {
     "refers_to": "warc-refers-to",
     "payload_digest": "warc-payload-digest",
 }
-_FILES = "_files.json"
+# Each write leaves a list of its files, and of the lists it replaces.
+_LIST = re.compile(r"_files-.*\.json")
 _BATCH_BYTES = 8_000_000
 _ARROW = pa.schema([(name, pa.string()) for name in _HEADERS] + [("payload_bytes", pa.int64()), ("payload", pa.binary())])
 _LENGTH = re.compile(rb"\ncontent-length:\s*([0-9]+)", re.IGNORECASE)
@@ -89,6 +90,17 @@ class _File(InputPartition):
     path: str
 
 
+def _lists(store: fs.FileSystem, folder: str) -> dict[str, dict]:
+    """The lists of a folder's files that no later write has replaced."""
+    found = {}
+    for x in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        if _LIST.fullmatch(x.base_name):
+            with store.open_input_stream(x.path) as f:
+                found[x.base_name] = json.loads(f.read())
+    replaced = {name for written in found.values() for name in written["replaces"]}
+    return {name: written for name, written in found.items() if name not in replaced}
+
+
 class WarcReader(DataSourceReader):
     """One partition for each archive file; header filters are applied before payloads are read."""
 
@@ -111,12 +123,9 @@ class WarcReader(DataSourceReader):
         info = store.get_file_info(folder)
         if info.type == fs.FileType.File:
             return [_File(folder)]
-        listing = f"{folder}/{_FILES}"
-        if store.get_file_info(listing).type == fs.FileType.File:
-            with store.open_input_stream(listing) as f:
-                names = json.loads(f.read())
-        else:
-            names = [x.base_name for x in store.get_file_info(fs.FileSelector(folder))]
+        names, lists = [x.base_name for x in store.get_file_info(fs.FileSelector(folder))], _lists(store, folder)
+        if lists:
+            names = [name for written in lists.values() for name in written["files"]]
         return [_File(f"{folder}/{n}") for n in sorted(names) if n.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
@@ -166,8 +175,8 @@ def record_bytes(row: dict, date: str) -> bytes:
 class WarcWriter(DataSourceArrowWriter):
     """One gzip archive for each task; a list of the committed files makes retries harmless."""
 
-    def __init__(self, options: dict):
-        self._path = options["path"]
+    def __init__(self, options: dict, overwrite: bool):
+        self._path, self._overwrite = options["path"], overwrite
         self._date = options.get("date") or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
@@ -189,8 +198,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         store, folder = fs.FileSystem.from_uri(self._path)
         store.create_dir(folder, recursive=True)
-        with store.open_output_stream(f"{folder}/{_FILES}") as f:
-            f.write(json.dumps([m.name for m in messages if m and m.name]).encode())
+        files = [m.name for m in messages if m and m.name]
+        replaces = list(_lists(store, folder)) if self._overwrite else []
+        with store.open_output_stream(f"{folder}/_files-{uuid.uuid4().hex}.json") as f:
+            f.write(json.dumps({"files": files, "replaces": replaces}).encode())
 
 
 class WarcDataSource(DataSource):
@@ -198,7 +209,9 @@ class WarcDataSource(DataSource):
 
     Reading: ``path`` is a file or folder of ``.warc`` or ``.warc.gz`` files;
     with ``payload`` set to false payloads come as null.  Writing takes the
-    columns of ``SCHEMA`` into a new folder.
+    columns of ``SCHEMA``.  Mode ``append`` keeps what the folder holds;
+    after ``overwrite`` only the new records are read, and the old files stay
+    in the folder, unlisted.
     """
 
     @classmethod
@@ -212,7 +225,7 @@ class WarcDataSource(DataSource):
         return WarcReader(dict(self.options))
 
     def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
-        return WarcWriter(dict(self.options))
+        return WarcWriter(dict(self.options), overwrite)
 
 
 def register(spark: SparkSession) -> None:
