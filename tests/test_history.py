@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from collections import defaultdict
 
 import pytest
 
 from tierlake.functions.json import json_array_size, well_formed_object
+from tierlake.jobs.history import distinct_breweries_by_period
+from tierlake.jobs.tables import fetches
 from tierlake.operators.history import coverage_by_day, version_periods
+from tierlake.operators.sketches import add_to_daily_summaries, distinct_by_period
 from tierlake.plans.cli import _day_seed, parser
 from tierlake.schemas import RAW_SCHEMA
 from tierlake.sources.http import is_json_array
@@ -83,3 +88,45 @@ def test_live_runs_draw_days_by_date():
     live = ("--url", "http://api.example/", "--run-date")
     assert seed(*live, "2025-01-01") == seed(*live, "2025-01-01") != seed(*live, "2025-01-02")
     assert seed("--requests", "a", "--responses", "b") == 42
+
+
+def distinct_plainly(rows):
+    """Rows and distinct keys of every period."""
+    found = {}
+    for key, at in rows:
+        day = at.date()
+        quarter = day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1)
+        starts = {"day": day, "month": day.replace(day=1), "quarter": quarter, "year": day.replace(month=1, day=1), "all": None}
+        for period in starts.items():
+            n, keys = found.get(period, (0, set()))
+            found[period] = n + 1, keys | ({key} if key else set())
+    first = min((at.date() for _, at in rows), default=None)
+    return {(p, start or first): (n, len(keys)) for (p, start), (n, keys) in found.items()}
+
+
+def check_estimates(out, rows):
+    expected = distinct_plainly(rows)
+    assert {(r.period, r.first_day) for r in out} == set(expected)
+    for r in out:
+        fetches, keys = expected[r.period, r.first_day]
+        assert r.fetches == fetches and abs(r[3] - keys) <= 0.05 * keys
+
+
+def test_daily_summaries_add_up_to_periods(spark, scratch_dir):
+    path, rows = f"{scratch_dir}/summaries", []
+    assert distinct_by_period(spark, path).count() == 0
+    # Days in several runs, some late and some twice; a day without keys; repeated keys.
+    for run in range(3):
+        new = [(f"k{n % 700}", T0 + dt.timedelta(days=40 * run + n % 50)) for n in range(2000)] + [(None, T0 - dt.timedelta(days=1)), ("", T0 - dt.timedelta(days=1))]
+        before = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*.parquet")}
+        add_to_daily_summaries(spark.createDataFrame(new, "key string, at timestamp_ntz"), path, "key", "at")
+        days = {f"day={at.date()}" for _, at in new}
+        now = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*.parquet")}
+        assert all(now.get(p) == t for p, t in before.items() if p.split("/")[-2] not in days)
+        rows += new
+        check_estimates(distinct_by_period(spark, path).collect(), rows)
+
+
+def test_distinct_breweries_by_period_on_tables(spark, sf001):
+    rows = [tuple(r) for r in fetches(spark, sf001).select("id", "fetched_at").collect()]
+    check_estimates(distinct_breweries_by_period(spark, sf001).collect(), rows)

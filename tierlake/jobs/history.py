@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.jobs.tables import fetches
 from tierlake.operators.clean import clean_records, validity
 from tierlake.operators.history import coverage_by_day, version_periods
+from tierlake.operators.sketches import add_to_daily_summaries, distinct_by_period
 from tierlake.plans.spec import BREWERIES
 from tierlake.workspace import new_run_dir
 
@@ -24,3 +26,10 @@ def silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def directory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the breweries seen so far against the estimated size of the directory."""
     return coverage_by_day(fetches(spark, tables_dir), "id", "fetched_at")
+
+
+def distinct_breweries_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct breweries fetched per day, month, quarter, year and in all, from stored daily summaries."""
+    path = new_run_dir(spark, "daily-summaries")
+    add_to_daily_summaries(fetches(spark, tables_dir), path, "id", "fetched_at")
+    return distinct_by_period(spark, path).select("period", "first_day", "fetches", F.col("distinct_keys").alias("breweries_estimate"))
