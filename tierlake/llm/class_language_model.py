@@ -390,11 +390,12 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
     )
     learnt = texts.where(~F.col("held_out")).select("text")
     frequent = map_batches(learnt, _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    core = [r.word for r in frequent.orderBy(F.desc("n"), "word").limit(CORE_WORDS).collect()]
+    core = [r.word for r in staged(frequent.orderBy(F.desc("n"), "word").limit(CORE_WORDS), "first-words").collect()]
     core = np.unique(np.append(np.array(core, np.int64).view(np.uint64), _END))
     size = len(core) + 1
     pairs = np.zeros((size, size))
-    for r in map_batches(learnt, _core_pairs(core), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
+    counted = map_batches(learnt, _core_pairs(core), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    for r in staged(counted, "first-pairs").toLocalIterator():
         pairs[divmod(r.pair, size)] = r.n
     core_class = exchange_classes(pairs, classes)
     # How often each class, or a word without one, stands before and after the core words of each class.
