@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from tierlake.llm.url_filter import UrlFilter, labelled_by_rules
+from tierlake.llm.url_filter import UrlFilter, labelled_by_terms
 from tierlake.llm.warc import page_records, register
 from tierlake.workspace import new_run_dir
 
@@ -44,11 +44,11 @@ def test_appends_keep_earlier_records_and_overwrites_replace_them(spark):
     assert write([], "overwrite") == []
 
 
-def test_urls_that_rules_decide_are_labels(spark):
-    urls = ["http://a.com/", "http://b.net/fr/x", "http://b.net/de/", None, "none", "http://" + "a" * 100_000 + ".com/"]
+def test_hosts_with_unwanted_words_are_labels(spark):
+    urls = ["http://a.com/", "http://b-bets.net/fr/x", "http://alphabets.net/bets", None, "none", "http://" + "a" * 100_000 + ".com/"]
     pages = spark.createDataFrame([(n, u) for n, u in enumerate(urls)], "page_id long, url string")
-    labels = labelled_by_rules(pages, {"com/": "allow", "net/fr/": "block"})
-    assert [r.blocked for r in labels.orderBy("url").collect()] == [0, 0, 1]
+    labels = labelled_by_terms(pages, ["bets"])
+    assert {r.url: r.blocked for r in labels.collect()} == {u: int(u == urls[1]) for u in urls}
     found = UrlFilter(labels, trees=2).judge(pages, {})
     assert found.count() == len(urls)
     assert found.limit(0).count() == UrlFilter(labels.limit(0)).judge(pages.limit(0), {}).count() == 0

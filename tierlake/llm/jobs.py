@@ -17,7 +17,7 @@ from tierlake.llm.personal_data import PLAIN_KINDS, SCORED_KINDS, find_personal_
 from tierlake.llm.phrase_fingerprint import fingerprint_documents
 from tierlake.llm.quality import score_quality, train_quality_model
 from tierlake.llm.ranked_search import search
-from tierlake.llm.url_filter import UrlFilter, labelled_by_rules
+from tierlake.llm.url_filter import UrlFilter, labelled_by_terms
 from tierlake.llm.warc import page_records, register
 from tierlake.llm.whitening import whiten
 from tierlake.workspace import new_run_dir
@@ -29,6 +29,14 @@ URL_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+#: Words of gambling, adult, medicine, advertising and malware sites, which label URLs for the trees.
+UNWANTED_TOPICS = (
+    "bet", "bets", "betting", "bingo", "casino", "gambling", "jackpot", "lottery", "poker", "roulette", "slots",
+    "adult", "dating", "escort", "nude", "porn", "sex", "xxx",
+    "cialis", "pharmacy", "pills", "steroids", "viagra",
+    "ad", "ads", "adserver", "banner", "popup", "spam", "tracker", "tracking",
+    "crack", "keygen", "malware", "phishing", "torrent", "warez",
+)
 #: Documents with a lower quality score are poor.
 QUALITY_THRESHOLD = 0.3
 
@@ -43,9 +51,9 @@ def _fold() -> F.Column:
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its URL; the trees learn from the URLs that the rules decide."""
+    """Allow or block every page by its URL; the trees learn from hosts named after unwanted topics."""
     pages = _table(spark, tables_dir, "pages")
-    return UrlFilter(labelled_by_rules(pages, URL_RULES)).judge(pages, URL_RULES)
+    return UrlFilter(labelled_by_terms(pages, UNWANTED_TOPICS)).judge(pages, URL_RULES)
 
 
 def _vocabulary_file() -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -127,9 +128,7 @@ class UrlFilter:
         return urls.select("page_id", *(c.alias(n) for c, n in zip(rule, ("host", "path"), strict=True)), "rule", verdict.alias("verdict"), "blocked_probability")
 
 
-def labelled_by_rules(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """``(url, blocked)`` for the URLs that a rule allows or blocks."""
-    host, path = host_and_path(F.col("url"))
-    return pages.select("url", _verdict(matching_rule(host, path, rules), rules).alias("verdict")).where("verdict is not null").select(
-        "url", (F.col("verdict") == "block").cast("int").alias("blocked")
-    )
+def labelled_by_terms(pages: DataFrame, terms: Iterable[str]) -> DataFrame:
+    """``(url, blocked)``: a URL is labelled as blocked if its host has one of ``terms`` as a whole word."""
+    host, _ = host_and_path(F.col("url"))
+    return pages.select("url", F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, terms))).cast("int").alias("blocked"))
