@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.common import batch, map_batches, utf8
 from tierlake.llm.minhash import hashed, words
-from tierlake.workspace import new_run_dir, staged
+from tierlake.sources.catalog import quote_literal
+from tierlake.workspace import new_run_dir, shuffle_files_freed, staged
 
 CLASSES = 32
 # Words that exchange clustering starts with: the most frequent ones.
@@ -195,19 +196,31 @@ def _steps(ascending: np.ndarray) -> bytes:
 
 
 @contextmanager
-def _stored_by_block(blocks: DataFrame) -> Iterator[DataFrame]:
-    """Write blocks so that their rows lie together: no round has to shuffle the text again.
-
-    The table's name is known to the session only while the context lasts.
-    """
-    spark, path = blocks.sparkSession, new_run_dir(blocks.sparkSession, "text-blocks")
+def _own_database(spark: SparkSession) -> Iterator[str]:
+    """A new database in the session's shared folder.  Its tables and their files last as long as the context."""
+    path = new_run_dir(spark, "text-model")
     name = path.rpartition("/")[2].replace("-", "_")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks.write.bucketBy(buckets, "block").options(path=path, compression="zstd").saveAsTable(name)
+    spark.sql(f"CREATE DATABASE {name} LOCATION {quote_literal(path)}")
     try:
-        yield spark.table(name)
+        yield name
     finally:
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def _stored_by_block(blocks: DataFrame, table: str) -> DataFrame:
+    """Write blocks so that their rows lie together: no round has to shuffle the text again."""
+    spark = blocks.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").saveAsTable(table)
+    return spark.table(table)
+
+
+def _stored_classes(classed: DataFrame, table: str) -> DataFrame:
+    spark = classed.sparkSession
+    spark.sql(f"CREATE TABLE {table} ({_CLASSED_SQL}) USING parquet")
+    with shuffle_files_freed(spark):
+        classed.write.insertInto(table)
+    return spark.table(table)
 
 
 def _neighbours(block: int, words: np.ndarray, names: np.ndarray, own: np.ndarray, shown: np.ndarray, ids: np.ndarray, classes: int, ranges: int) -> pa.Table:
@@ -316,20 +329,23 @@ def _affinity(around: np.ndarray) -> np.ndarray:
     return np.vstack([np.log((x + 0.1) / (x + 0.1).sum(axis=0)) for x in np.split(around, 2)])
 
 
-def _exchange_all(blocks: DataFrame, core: np.ndarray, core_class: np.ndarray, around: np.ndarray, ranges: int):
+def _exchange_all(blocks: DataFrame, database: str, core: np.ndarray, core_class: np.ndarray, around: np.ndarray, ranges: int):
     """Exchange rounds over all words of the text, until few of them move.
 
     Each round adds up the classes around every word over all blocks before
-    the word chooses.  Returns the classed words of each block, how many words
+    the word chooses; the classes of the round before are deleted then.
+    Returns the classed words of each block, how many words
     and tokens each class has, and how often each class follows each other.
     """
     classes = around.shape[1]
     types = np.bincount(core_class, minlength=classes)
     learnt = blocks.where("held_out is null or not held_out").groupBy("block")
     seen = learnt.applyInArrow(_first_neighbours(core, core_class, classes, ranges), _SEEN_SQL)
-    for _ in range(ROUNDS):
+    for n in range(ROUNDS):
         choose = _chooser(_affinity(around), np.log(types + 0.5))
-        known = staged(seen.groupBy("range").applyInArrow(choose, _CLASSED_SQL), "text-classes")
+        known = _stored_classes(seen.groupBy("range").applyInArrow(choose, _CLASSED_SQL), f"{database}.classes_{n}")
+        if n:
+            blocks.sparkSession.sql(f"DROP TABLE {database}.classes_{n - 1}")
         sums = np.zeros(1 + 2 * classes + around.size)
         for r in known.select(F.posexplode("sums").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
             sums[r["at"]] = r.n
@@ -404,8 +420,10 @@ def score_text(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_
     around = np.vstack([context.T @ pairs[:, :-1] @ member, context.T @ pairs[:-1].T @ member])
 
     ranges = max(_LEAST_RANGES, int(pairs.sum()) // _RANGE_TOKENS)
-    with _stored_by_block(map_batches(texts, _blocks, "block long, doc_id long, held_out boolean, tokens binary")) as blocks:
-        known, types, seen, then = _exchange_all(blocks, core, core_class[:-1], around, ranges)
+    with _own_database(docs.sparkSession) as database:
+        blocks = map_batches(texts, _blocks, "block long, doc_id long, held_out boolean, tokens binary")
+        blocks = _stored_by_block(blocks, f"{database}.blocks")
+        known, types, seen, then = _exchange_all(blocks, database, core, core_class[:-1], around, ranges)
         total = int(seen.sum())
         base = float(np.log10(total + 0.5 * (types.sum() + 1)))
         # New words are likeliest in classes that often follow and have many words for their tokens.
