@@ -80,3 +80,17 @@ def test_streams_with_no_input_read_as_empty(spark, scratch_dir, sf001):
     answers = spark.readStream.schema(log.schema).parquet(f"{scratch_dir}/no-answers/*")
     paths = run_bronze_ingest_stream(spark, answers, f"{scratch_dir}/lake")
     assert stream_records(spark, paths).count() == 0
+
+
+def test_copies_of_a_hot_id_are_dealt_to_many_tasks(spark, scratch_dir):
+    # Made up: one id holds nearly all lines.
+    line = F.when(F.col("id") % 100 == 0, F.col("id").cast("string")).otherwise("hot")
+    record = F.to_json(F.struct(line.alias("id"), *(F.lit("x").alias(c) for c in ("name", "country", "state_province"))))
+    spark.range(20000).repartition(16).select(record.alias("line")).write.parquet(f"{scratch_dir}/lines")
+    stream = spark.readStream.schema("line string").parquet(f"{scratch_dir}/lines")
+    query = start_silver_stream(stream, f"{scratch_dir}/silver", f"{scratch_dir}/ckpt", available_now=True)
+    query.awaitTermination()
+    ids = [r.id for r in read_stream_silver(spark, f"{scratch_dir}/silver").collect()]
+    assert sorted(ids) == sorted([*(str(n) for n in range(0, 20000, 100)), "hot"])
+    by_id, by_reader = next(p["stateOperators"] for p in reversed(query.recentProgress) if p["stateOperators"])
+    assert by_id["numRowsTotal"] == 201 and by_reader["numRowsTotal"] > 201

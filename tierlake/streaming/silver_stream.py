@@ -20,11 +20,17 @@ from tierlake.sources.jsonl import parse_lines
 from tierlake.sources.parquet import parquet_scan_or_empty
 
 
+# A key's copies are dealt to so many tasks at first, and a silver folder's new rows to so many.
+_READERS, _WRITERS = 32, 4
+
+
 def incremental_silver_rows(lines: DataFrame, spec: LakeSpec = BREWERIES, line_col: str = "line") -> DataFrame:
     """Streaming silver rows from a stream of JSON text lines."""
     parsed = parse_lines(lines.select(F.col(line_col).alias("value")), spec.raw_schema)
-    first_per_key = parsed.dropDuplicates(list(spec.key))
-    cleaned = clean_records(first_per_key, spec)
+    # A key with very many copies first loses those read by the same task: else all would meet in one.
+    dealt = parsed.withColumn("_reader", F.pmod(F.spark_partition_id(), F.lit(_READERS)))
+    first_per_reader = dealt.dropDuplicates([*spec.key, "_reader"]).drop("_reader")
+    cleaned = clean_records(first_per_reader.dropDuplicates(list(spec.key)), spec)
     return cleaned.where(validity(spec)).select(*spec.silver_schema.fieldNames())
 
 
@@ -40,13 +46,13 @@ def start_silver_stream(
     """Append new silver rows to ``silver_path``, partitioned by the spec's partition columns.
 
     Rows are hash-partitioned on the partition columns first, so each
-    micro-batch writes one file per silver folder instead of one per state
-    partition and folder.  A micro-batch is bounded by the trigger, so a
-    folder holding many rows costs one task per batch, not a whole table.
+    micro-batch writes few files per silver folder instead of one per state
+    partition and folder.  A folder's rows are dealt to several tasks by their
+    keys, so that a folder holding most of them doesn't wait for one.
     """
     writer = (
         incremental_silver_rows(lines, spec, line_col)
-        .repartition(*spec.partition_cols)
+        .repartition(*spec.partition_cols, F.pmod(F.xxhash64(*spec.key), F.lit(_WRITERS)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*spec.partition_cols)
