@@ -9,6 +9,8 @@ recorded transport log.
 
 A task retry repeats that task's calls, so callers write the result once
 (the bronze pipeline stages it as Parquet) before using it more than once.
+:func:`tierlake.plans.resume.resumable_bronze_run` makes the calls in batches
+and stores each, so that a stop or a failed task costs one batch at most.
 """
 
 from __future__ import annotations
@@ -135,17 +137,14 @@ def http_json_source(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = True
         for pdf in batches:
-            rows = []
             for request_no, url in zip(pdf["request_no"], pdf[url_col]):
                 if not first and pause_s > 0:
                     sleep(pause_s)
                 first = False
-                status, attempts, body, error = fetch_one(
-                    send, url, timeout_s=timeout_s, sleep=sleep, jitter=jitter
-                )
-                rows.append((int(request_no), status, attempts, body, error))
-            out = pd.DataFrame(rows, columns=["request_no", "status", "attempts", "body", "error"])
-            yield out.astype({"request_no": "int64", "status": "Int32", "attempts": "int32"})
+                answer = fetch_one(send, url, timeout_s=timeout_s, sleep=sleep, jitter=jitter)
+                # One by one, so that a task never holds more than one answer.
+                out = pd.DataFrame([(int(request_no), *answer)], columns=list(RESULT_COLUMNS))
+                yield out.astype({"request_no": "int64", "status": "Int32", "attempts": "int32"})
 
     ship_to_executors(requests_df.sparkSession)
     planned = requests_df.select("request_no", url_col).repartition(max(1, int(max_concurrency)))
