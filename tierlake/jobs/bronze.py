@@ -113,12 +113,12 @@ def malformed_bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _fields_of_objects(df: DataFrame) -> DataFrame:
+def _fields_of_objects(df: DataFrame, *keep: str) -> DataFrame:
     obj = parsed_object("line")
     return (
-        df.select("line_id", obj.alias("_obj"))
+        df.select("line_id", *keep, obj.alias("_obj"))
         .where(F.col("_obj").isNotNull())
-        .select("line_id", F.explode(json_field_types(F.col("_obj"))).alias("field", "_value"))
+        .select("line_id", *keep, F.explode(json_field_types(F.col("_obj"))).alias("field", "_value"))
     )
 
 
@@ -133,6 +133,23 @@ def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def brewery_extra_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brewery, the fields that the raw schema does not declare, each with its value in the last line that holds it."""
+    lines = bronze_lines(spark, tables_dir).select("line_id", "line", F.col("line").alias("value"))
+    known = parse_lines(lines, T.StructType([RAW_SCHEMA["id"]])).where("id != ''")
+    extra = _fields_of_objects(known, "id").where(~F.col("field").isin(RAW_SCHEMA.fieldNames()))
+    value = F.struct(
+        F.coalesce(F.to_json("_value"), F.lit("null")).alias("value"),
+        F.coalesce(json_type_name(F.col("_value")), F.lit("null")).alias("json_type"),
+    )
+    return (
+        extra.select("id", "line_id", "field", value.alias("_value"))
+        .groupBy("id", "field")
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_line_id"), F.max_by("_value", "line_id").alias("_last"))
+        .select("id", "field", "lines", "last_line_id", "_last.*")
+    )
+
+
 def type_mismatch_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared fields whose JSON value has the wrong type, counted per field and JSON type."""
     declared = list(RAW_SCHEMA.fieldNames())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierlake.jobs.tables import fetches
 from tierlake.operators.clean import clean_records, validity
 from tierlake.operators.history import coverage_by_day, version_periods
+from tierlake.operators.merge import merge_copies
 from tierlake.operators.sketches import add_to_daily_summaries, distinct_by_period
 from tierlake.plans.spec import BREWERIES
 from tierlake.workspace import new_run_dir
@@ -23,6 +24,11 @@ def silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(periods.schema).parquet(path)
 
 
+def brewery_merged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete record per brewery: each column's latest value, so that a gap in one copy costs nothing."""
+    return merge_copies(fetches(spark, tables_dir), BREWERIES, ("fetched_at", "fetch_seq"))
+
+
 def directory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the breweries seen so far against the estimated size of the directory."""
     return coverage_by_day(fetches(spark, tables_dir), "id", "fetched_at")
