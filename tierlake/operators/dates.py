@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tierlake.functions.dates import day_labels, ingest_day
 
@@ -14,7 +14,7 @@ def assign_ingest_date(
     key_cols: Sequence[str],
     start_year: int = 2023,
     end_year: int = 2025,
-    seed: int = 42,
+    seed: int | Column = 42,
     out_col: str = "ingest_date",
 ) -> DataFrame:
     """Add a day drawn uniformly from 1 Jan ``start_year`` .. 31 Dec ``end_year``.
